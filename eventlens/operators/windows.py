@@ -82,4 +82,9 @@ def window_assignments(df: DataFrame, size="1 hour", slide="5 minutes", ts: str
     """Every (row, window) pair: the row's columns plus the ``window_end`` of each window it is in."""
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     ends = pane_ends(F.col(ts), size_us, slide_us)
-    return df.filter(F.col(ts).isNotNull()).withColumn("window_end", F.timestamp_micros(F.explode(ends)))
+    return (
+        df.filter(F.col(ts).isNotNull())
+        .withColumn("_end_us", F.explode(ends))
+        .withColumn("window_end", F.timestamp_micros("_end_us"))
+        .drop("_end_us")
+    )
