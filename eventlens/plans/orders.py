@@ -16,7 +16,9 @@ from eventlens.operators import sketches
 from eventlens.operators.lateness import behind_newest
 from eventlens.operators.sequences import first_follower, within_bound
 from eventlens.operators.windows import duration_micros
-from eventlens.sources.tables import records
+from eventlens.session import fresh_dir
+from eventlens.sources import status_table
+from eventlens.sources.tables import read_table, records
 
 COLUMNS = ["seq", "order_id", "event_type", "ts"]
 TIMEOUT = "15 seconds"
@@ -113,9 +115,34 @@ def order_status(events: DataFrame) -> DataFrame:
              F.col("_last.seq").alias("last_seq"), "events", "first_ts")
 
 
-def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_status(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old status rows updated with the status of newly merged events, by order id."""
+    o, n = old.alias("o"), new.alias("n")
+    last_o = F.struct(F.col("o.last_ts").alias("ts"), F.col("o.last_seq").alias("seq"),
+                      F.col("o.last_event").alias("event_type"))
+    last_n = F.struct(F.col("n.last_ts").alias("ts"), F.col("n.last_seq").alias("seq"),
+                      F.col("n.last_event").alias("event_type"))
+    last = F.when(F.col("o.order_id").isNull(), last_n).when(F.col("n.order_id").isNull(), last_o).otherwise(
+        F.greatest(last_o, last_n))
+    return o.join(n, F.col("o.order_id") == F.col("n.order_id"), "full_outer").select(
+        F.coalesce("o.order_id", "n.order_id").alias("order_id"),
+        last["event_type"].alias("last_event"), last["ts"].alias("last_ts"), last["seq"].alias("last_seq"),
+        (F.coalesce("o.events", F.lit(0)) + F.coalesce("n.events", F.lit(0))).alias("events"),
+        F.least("o.first_ts", "n.first_ts").alias("first_ts"),
+    )
+
+
+def merge_order_status(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of order events into the status table at ``root`` and return the new status."""
     keep = F.col("order_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull()
-    return order_status(records(spark, data_dir, "order_events", COLUMNS, where=keep))
+    status_table.merge(spark, root, batch.filter(keep).select(*COLUMNS), "order_id", order_status, combine_status)
+    return status_table.read_status(spark, root)
+
+
+def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order events merged as one batch into a new status table."""
+    root = fresh_dir(spark, "order_current_status")
+    return merge_order_status(spark, root, read_table(spark, data_dir, "order_events"))
 
 
 def validate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
