@@ -48,3 +48,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, one per call."""
     return f"{shared_dir(spark)}/eventlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the ``eventlens`` package importable by Python workers on every executor.
+
+    Stateful stream detectors run Python on executors.  When the package is
+    not installed there, a zip of it is built once per session on the driver
+    and distributed with ``addPyFile``.
+    """
+    flag = "eventlens.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="eventlens-lib-"), "eventlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.operators.windows import duration_micros
+from eventlens.session import ship_library
 
 STATE_SCHEMA = T.StructType([T.StructField("doc", T.StringType())])
 
@@ -75,6 +76,7 @@ def _finish(state: GroupState, doc: dict, pending: list[int], wm_ms: int, keep:
 
 
 def _start(events: DataFrame, key: str, delay: str) -> DataFrame:
+    ship_library(events.sparkSession)
     return (
         events.filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
         .withWatermark("ts", delay)
