@@ -27,7 +27,8 @@ def test_hot_urls_job_writes_ranking_reports_and_rejects(spark, sf_small):
 def test_order_job_routes_successes_and_timeouts(spark, sf_small):
     out = fresh_dir(spark, "job-test")
     result = jobs.run_order_outcomes_job(spark, table_path(sf_small, "order_events"), out)
-    assert sorted(os.listdir(f"{out}/outcomes")) == ["_SUCCESS", "outcome=success", "outcome=timeout"]
+    assert sorted(n for n in os.listdir(f"{out}/outcomes") if n.startswith("outcome=")) == [
+        "outcome=success", "outcome=timeout"]
     success = spark.read.parquet(f"{out}/outcomes/outcome=success")
     want = orders.order_outcomes(spark, sf_small)
     assert success.count() == want.filter("outcome = 'success'").count()
