@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS_US = {
@@ -49,6 +49,24 @@ def pane_ends(ts: Column, size_us: int, slide_us: int) -> Column:
     return F.sequence(first, first + F.lit(size_us - slide_us), F.lit(slide_us))
 
 
+def _pane_counts(df: DataFrame, keys: list[str], slide_us: int, ts: str, weight: Column | None) -> DataFrame:
+    amount = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    return (
+        df.filter(F.col(ts).isNotNull())
+        .select(*keys, F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).cast("bigint").alias("_pane"),
+                amount.alias("_n"))
+        .groupBy(*keys, "_pane")
+        .agg(F.sum("_n").alias("_n"))
+    )
+
+
+def _spread(panes: DataFrame, keys: list[str], size_us: int, slide_us: int) -> DataFrame:
+    if size_us % slide_us:
+        raise ValueError("window size must be a whole multiple of the slide")
+    spread = F.sequence(F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(size_us // slide_us))
+    return panes.select(*keys, F.explode(spread).alias("_end"), "_n")
+
+
 def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide="5 minutes",
                   ts: str = "ts", weight: Column | None = None, count_name: str = "view_count") -> DataFrame:
     """Count rows (or sum ``weight``) per key and sliding window.
@@ -58,19 +76,8 @@ def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide
     """
     keys = _keys(keys)
     size_us, slide_us = duration_micros(size), duration_micros(slide)
-    if size_us % slide_us:
-        raise ValueError("window size must be a whole multiple of the slide")
-    amount = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    panes = (
-        df.filter(F.col(ts).isNotNull())
-        .select(*keys, F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).cast("bigint").alias("_pane"),
-                amount.alias("_n"))
-        .groupBy(*keys, "_pane")
-        .agg(F.sum("_n").alias("_n"))
-    )
-    spread = F.sequence(F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(size_us // slide_us))
     return (
-        panes.select(*keys, F.explode(spread).alias("_end"), "_n")
+        _spread(_pane_counts(df, keys, slide_us, ts, weight), keys, size_us, slide_us)
         .groupBy("_end", *keys)
         .agg(F.sum("_n").alias(count_name))
         .filter(F.col(count_name) > 0)
@@ -78,6 +85,27 @@ def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide
     )
 
 
+def sliding_top_n(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minutes", ts: str = "ts",
+                  count_name: str = "view_count", extra_group: Sequence[str] = ()) -> DataFrame:
+    """Top ``n`` keys per sliding window (and ``extra_group``): count descending, then key ascending.
+
+    The spread pane counts are shuffled once, by window end; the final count
+    and the ranking both run inside that partitioning, so no second exchange
+    is needed.  Parallelism is the number of windows.
+    """
+    extra = list(extra_group)
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    spread = _spread(_pane_counts(df, [*extra, key], slide_us, ts, None), [*extra, key], size_us, slide_us)
+    counts = spread.repartition("_end").groupBy("_end", *extra, key).agg(F.sum("_n").alias(count_name))
+    order = Window.partitionBy(*extra, "_end").orderBy(F.col(count_name).desc(), F.col(key).asc())
+    return (
+        counts.withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select(*extra, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "rank", key,
+                count_name)
+    )
+
+
 def window_assignments(df: DataFrame, size="1 hour", slide="5 minutes", ts: str = "ts") -> DataFrame:
     """Every (row, window) pair: the row's columns plus the ``window_end`` of each window it is in."""
     size_us, slide_us = duration_micros(size), duration_micros(slide)

@@ -13,8 +13,8 @@ from eventlens.functions import rules
 from eventlens.functions.reports import ranking_report
 from eventlens.functions.time import floor_time, utc_day
 from eventlens.operators import sketches
-from eventlens.operators.ranking import top_n, top_n_per_window
-from eventlens.operators.windows import sliding_count
+from eventlens.operators.ranking import top_n
+from eventlens.operators.windows import sliding_count, sliding_top_n
 from eventlens.sources.tables import read_table, records
 
 ALL_COLUMNS = ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -36,8 +36,7 @@ def known_behaviors(spark: SparkSession, data_dir: str, columns, extra=None) ->
 
 def rank_hot_items(view_rows: DataFrame, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
     """Top ``n`` items per sliding window over page-view rows (``item_id``, ``ts``)."""
-    counts = sliding_count(view_rows, "item_id", size, slide)
-    return top_n_per_window(counts, "item_id", n)
+    return sliding_top_n(view_rows, "item_id", n, size, slide)
 
 
 def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +57,13 @@ def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5
 
 def hot_categories(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
     rows = views(spark, data_dir, ["category_id", "ts"]).filter(F.col("category_id").isNotNull())
-    return top_n_per_window(sliding_count(rows, "category_id", size, slide), "category_id", n)
+    return sliding_top_n(rows, "category_id", n, size, slide)
 
 
 def top_items_by_behavior(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes",
                           n: int = 3) -> DataFrame:
     rows = known_behaviors(spark, data_dir, ["behavior", "item_id", "ts"], F.col("item_id").isNotNull())
-    counts = sliding_count(rows, ["behavior", "item_id"], size, slide, count_name="event_count")
-    return top_n_per_window(counts, "item_id", n, measure="event_count", extra_group=["behavior"])
+    return sliding_top_n(rows, "item_id", n, size, slide, count_name="event_count", extra_group=["behavior"])
 
 
 def page_views_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from eventlens.functions.reports import URL_LABEL, URL_VIEWS_LABEL, ranking_repo
 from eventlens.functions.time import floor_time, utc_day
 from eventlens.operators import sketches
 from eventlens.operators.lateness import behind_newest
-from eventlens.operators.ranking import top_n, top_n_per_window
-from eventlens.operators.windows import sliding_count
+from eventlens.operators.ranking import top_n
+from eventlens.operators.windows import sliding_count, sliding_top_n
 from eventlens.plans.ingest import requests
 
 
 def rank_hot_urls(rows: DataFrame, size="10 minutes", slide="5 seconds", n: int = 5) -> DataFrame:
     """Top ``n`` URLs per sliding window over request rows (``url``, ``ts``)."""
-    return top_n_per_window(sliding_count(rows, "url", size, slide), "url", n)
+    return sliding_top_n(rows, "url", n, size, slide)
 
 
 def url_window_counts(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds") -> DataFrame:
@@ -34,9 +34,8 @@ def hot_urls_report(spark: SparkSession, data_dir: str, size="10 minutes", slide
 
 
 def hot_ips(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds", n: int = 5) -> DataFrame:
-    counts = sliding_count(requests(spark, data_dir).select("ip", "ts"), "ip", size, slide,
-                           count_name="request_count")
-    return top_n_per_window(counts, "ip", n, measure="request_count")
+    return sliding_top_n(requests(spark, data_dir).select("ip", "ts"), "ip", n, size, slide,
+                         count_name="request_count")
 
 
 def hot_urls_approx(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds", n: int = 5,
