@@ -45,26 +45,59 @@ def heavy_hitters(df: DataFrame, group: Sequence[str], key: str, share: float, l
     )
 
 
+def _block_size(panes_per_window: int) -> int:
+    """The divisor of the window's pane count closest to its square root."""
+    divisors = [d for d in range(1, panes_per_window + 1) if panes_per_window % d == 0]
+    return min(divisors, key=lambda d: abs(d - panes_per_window ** 0.5))
+
+
 def sliding_top_k(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minutes", ts: str = "ts",
                   max_tracked: int = DEFAULT_TRACKED, count_name: str = "est_count") -> DataFrame:
     """Approximate top ``n`` keys per sliding window from per-pane sketches.
 
-    One frequent-items sketch is built per slide-sized pane; each window merges
-    the ``size / slide`` sketches it covers.  Memory per window is bounded by
-    ``max_tracked`` whatever the number of distinct keys.
+    One frequent-items sketch is built per slide-sized pane.  Panes are
+    grouped in blocks of ``B`` panes, and each block also gets the sketches
+    of its suffixes and prefixes.  A window of ``W`` panes starting inside a
+    block is then that block's suffix, the full blocks after it and a prefix
+    of the block where it ends: at most ``W / B + 1`` merges per window
+    instead of ``W``.  Memory per window is bounded by ``max_tracked``
+    whatever the number of distinct keys.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
+    w = size_us // slide_us
+    b = _block_size(w)
     panes = (
         df.filter(F.col(ts).isNotNull())
         .select(key, F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).cast("bigint").alias("_pane"))
         .groupBy("_pane")
         .agg(F.expr(f"approx_top_k_accumulate({key}, {max_tracked})").alias("_sketch"))
+        .select("_sketch", F.floor(F.col("_pane") / F.lit(b)).cast("bigint").alias("_blk"),
+                F.pmod(F.col("_pane"), F.lit(b)).cast("int").alias("_off"))
+    )
+    # A pane at offset o belongs to the suffixes starting at 0..o (0 is the full block)
+    # and to the prefixes of length o+1..b-1.
+    suffixes = F.transform(F.sequence(F.lit(0), F.col("_off")), lambda r: F.struct(F.lit("S").alias("kind"),
+                                                                                    r.alias("r")))
+    prefixes = F.transform(F.sequence(F.col("_off") + 1, F.greatest(F.col("_off") + 1, F.lit(b - 1))),
+                           lambda r: F.struct(F.lit("P").alias("kind"), r.alias("r")))
+    prefixes = F.filter(prefixes, lambda p: p["r"] <= b - 1)
+    pieces = (
+        panes.select("_blk", "_sketch", F.explode(F.concat(suffixes, prefixes)).alias("_piece"))
+        .groupBy("_blk", F.col("_piece.kind").alias("_kind"), F.col("_piece.r").alias("_r"))
+        .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"))
+    )
+    start = F.col("_blk") * F.lit(b)
+    # Window end (in panes) of every window each piece belongs to; a window covers [end - w, end).
+    ends = (
+        F.when((F.col("_kind") == "S") & (F.col("_r") == 0),
+               F.sequence(start + F.lit(b), start + F.lit(w)))
+        .when(F.col("_kind") == "S", F.array(start + F.col("_r") + F.lit(w)))
+        .otherwise(F.array(start + F.col("_r")))
     )
-    spread = F.sequence(F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(size_us // slide_us))
     windows = (
-        panes.select(F.explode(spread).alias("_end"), "_sketch")
+        pieces.select(F.explode(ends).alias("_end"), "_sketch")
         .groupBy("_end")
         .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"))
     )
