@@ -114,25 +114,44 @@ def adjacent_pairs(events: DataFrame, key: str | Sequence[str], is_first: Column
 
 
 def first_follower(events: DataFrame, key: str | Sequence[str], is_start: Column, is_follower: Column,
-                   ts: str = "ts", seq: str = "seq") -> DataFrame:
+                   ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
     """For each start event, the first follower event after it in its key's ``(ts, seq)`` order.
 
     Other events in between are skipped.  Returns the start rows with
-    ``next_ts`` and ``next_seq`` (null when nothing follows).  The scan walks
-    each key backwards with a running frame, so it stays linear per key.
+    ``next_ts`` and ``next_seq`` (null when nothing follows).
+
+    A follower may come any time later, so this works in two steps that never
+    sort all of a key's events in one task: a backwards running scan inside
+    each ``(key, time bucket)``, and for starts with no follower later in their
+    bucket, the first follower of the nearest later bucket, found by a
+    per-key scan over one summary row per bucket.
     """
     keys = _keys(key)
-    later_first = Window.partitionBy(*keys).orderBy(F.col(ts).desc(), F.col(seq).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    follower = F.when(is_follower, F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq")))
-    nxt = F.last(follower, ignorenulls=True).over(later_first)
-    return (
+    b_us = duration_micros(bucket)
+    rows = (
         events.filter(F.col(ts).isNotNull())
         .withColumn("_start", is_start)
-        .withColumn("_next", nxt)
-        .filter("_start")
-        .select(*[c for c in events.columns], F.col("_next.ts").alias("next_ts"), F.col("_next.seq").alias("next_seq"))
+        .withColumn("_follower", is_follower)
+        .withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(b_us)).cast("bigint"))
+    )
+    follower = F.when(F.col("_follower"), F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq")))
+    later_in_bucket = (
+        Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts).desc(), F.col(seq).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = rows.withColumn("_next", F.last(follower, ignorenulls=True).over(later_in_bucket)).filter("_start")
+    summary = rows.groupBy(*keys, "_bucket").agg(F.min(follower).alias("_first"),
+                                                  F.max(F.col("_start").cast("int")).alias("_starts"))
+    later_bucket = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    after = (
+        summary.withColumn("_after", F.last("_first", ignorenulls=True).over(later_bucket))
+        .filter(F.col("_starts") == 1)
+        .select(*keys, "_bucket", "_after")
     )
+    nxt = F.coalesce(F.col("_next"), F.col("_after"))
+    return starts.join(after, [*keys, "_bucket"]).select(
+        *[c for c in events.columns], nxt["ts"].alias("next_ts"), nxt["seq"].alias("next_seq"))
 
 
 def within_bound(later: Column, earlier: Column, within) -> Column:

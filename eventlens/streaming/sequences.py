@@ -1,21 +1,23 @@
-"""Continuous sequence detectors with per-key state and event-time timeouts.
+"""Continuous sequence detectors with keyed state and event-time timeouts.
 
 Rows of a key reach the function in no particular order, so each key keeps a
 reorder buffer.  Rows at or before the watermark can no longer be preceded by
 new arrivals (Spark drops rows older than the watermark), so they are
 processed in ``(ts, seq)`` order exactly as the batch operators process a
-whole key.  A key's single timeout is set to its earliest pending time:
-a buffered row, a burst's timer or an order's deadline.  Empty state is
-removed.
-
-The per-key logic runs in pandas on the executors; state is a small JSON
-document per key.
+whole key.
+
+State is grouped by a hash bucket of the key rather than by the key itself:
+one Python call per bucket and micro-batch handles every key of the bucket,
+instead of one call per key.  A bucket's single timeout is set to the
+earliest pending time of its keys: a buffered row, a burst's timer or an
+order's deadline.  Keys with nothing pending are dropped from the state, and
+empty buckets are removed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,9 +30,8 @@ from eventlens.session import ship_library
 
 STATE_SCHEMA = T.StructType([T.StructField("doc", T.StringType())])
 
-
-def _load(state: GroupState) -> dict:
-    return json.loads(state.get[0]) if state.exists else {"buf": []}
+# Per-key step: (key value, key state, watermark in micros) -> (output rows, pending times, keep state).
+Step = Callable[[object, dict, int], tuple[list[tuple], list[int], bool]]
 
 
 def _micros(series: pd.Series, zone: str) -> list[int]:
@@ -45,42 +46,64 @@ def _as_ts(us: int) -> pd.Timestamp:
     return pd.Timestamp(us * 1000, unit="ns", tz="UTC")
 
 
-def _ready(doc: dict, wm_us: int) -> list[list]:
-    """Pop buffered rows at or before the watermark, in (ts, seq) order."""
-    doc["buf"].sort(key=lambda r: (r[0], r[1]))
-    ready = [r for r in doc["buf"] if r[0] <= wm_us]
-    doc["buf"] = [r for r in doc["buf"] if r[0] > wm_us]
+def _ready(kd: dict, wm_us: int) -> list[list]:
+    """Pop a key's buffered rows at or before the watermark, in (ts, seq) order."""
+    kd["buf"].sort(key=lambda r: (r[0], r[1]))
+    ready = [r for r in kd["buf"] if r[0] <= wm_us]
+    kd["buf"] = [r for r in kd["buf"] if r[0] > wm_us]
     return ready
 
 
-def _buffer(doc: dict, pdfs: Iterator[pd.DataFrame], columns: list[str], wm_us: int, zone: str) -> None:
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        ts = _micros(pdf["ts"], zone)
-        seq = pdf["seq"].astype("int64").tolist()
-        rest = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
-        for i in range(len(ts)):
-            if ts[i] > wm_us:
-                doc["buf"].append([ts[i], seq[i], *[col[i] for col in rest]])
-
-
-def _finish(state: GroupState, doc: dict, pending: list[int], wm_ms: int, keep: bool) -> None:
-    if not doc["buf"] and not keep:
-        state.remove()
-        return
-    state.update((json.dumps(doc),))
-    times = [r[0] for r in doc["buf"]] + pending
-    if times:
-        state.setTimeoutTimestamp(max(min(times) // 1000, wm_ms + 1))
+def _detector(events: DataFrame, key: str, columns: list[str], delay: str, step: Step,
+              schema: T.StructType, buckets: int | None) -> DataFrame:
+    """Run ``step`` for every key with state grouped in hash buckets of ``key``."""
+    spark = events.sparkSession
+    ship_library(spark)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    buckets = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = schema.fieldNames()
 
+    def run(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        doc = json.loads(state.get[0]) if state.exists else {}
+        for pdf in pdfs:
+            if pdf.empty:
+                continue
+            ts = _micros(pdf["ts"], zone)
+            keys = pdf[key].tolist()
+            seq = pdf["seq"].astype("int64").tolist()
+            rest = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
+            for i in range(len(ts)):
+                if ts[i] > wm_us:
+                    kd = doc.setdefault(str(keys[i]), {"k": keys[i], "buf": []})
+                    kd["buf"].append([ts[i], seq[i], *[col[i] for col in rest]])
+        out: list[tuple] = []
+        pending: list[int] = []
+        for name in list(doc):
+            kd = doc[name]
+            rows, times, keep = step(kd["k"], kd, wm_us)
+            out.extend(rows)
+            if kd["buf"] or keep:
+                pending.extend([r[0] for r in kd["buf"]] + times)
+            else:
+                del doc[name]
+        if doc:
+            state.update((json.dumps(doc),))
+            if pending:
+                state.setTimeoutTimestamp(max(min(pending) // 1000, wm_ms + 1))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
-def _start(events: DataFrame, key: str, delay: str) -> DataFrame:
-    ship_library(events.sparkSession)
     return (
         events.filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["seq"])
+        .select(key, "seq", *columns, "ts", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket"))
+        .groupBy("_bucket")
+        .applyInPandasWithState(run, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
@@ -92,41 +115,31 @@ BURST_SCHEMA = T.StructType([
 ])
 
 
-def login_bursts_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail") -> DataFrame:
+def login_bursts_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail",
+                        buckets: int | None = None) -> DataFrame:
     """Streaming failure bursts per user: the first failure of each group flushed by one timer.
 
     Same rows as the batch burst detector for every event not dropped as late.
     """
     d_us = duration_micros(within)
-    zone = events.sparkSession.conf.get("spark.sql.session.timeZone")
 
-    def detect(key, pdfs, state: GroupState):
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_us = wm_ms * 1000
-        doc = _load(state)
-        doc.setdefault("recent", [])
-        doc.setdefault("open", {})
-        _buffer(doc, pdfs, ["event_type", "ip"], wm_us, zone)
-        for ts, seq, event_type, ip in _ready(doc, wm_us):
-            doc["recent"] = [t for t in doc["recent"] if t >= ts - d_us] + [ts]
+    def step(user, kd, wm_us):
+        recent = kd.setdefault("recent", [])
+        opened = kd.setdefault("open", {})
+        for ts, seq, event_type, ip in _ready(kd, wm_us):
+            recent = [t for t in recent if t >= ts - d_us] + [ts]
             if event_type == fail:
-                fire = str(min(doc["recent"]) + d_us)
-                burst = doc["open"].setdefault(fire, [0, [ts, seq, ip, event_type]])
+                burst = opened.setdefault(str(min(recent) + d_us), [0, [ts, seq, ip, event_type]])
                 burst[0] += 1
         out = []
-        for fire in [f for f in doc["open"] if int(f) <= wm_us]:
-            size, (ts, seq, ip, event_type) = doc["open"].pop(fire)
+        for fire in [f for f in opened if int(f) <= wm_us]:
+            size, (ts, seq, ip, event_type) = opened.pop(fire)
             if size >= 2:
-                out.append((key[0], ip, event_type, _as_ts(ts), seq, size, _as_ts(int(fire))))
-        doc["recent"] = [t for t in doc["recent"] if t >= wm_us - d_us]
-        pending = [int(f) for f in doc["open"]]
-        _finish(state, doc, pending, wm_ms, keep=bool(doc["open"] or doc["recent"]))
-        if out:
-            yield pd.DataFrame(out, columns=BURST_SCHEMA.fieldNames())
+                out.append((user, ip, event_type, _as_ts(ts), seq, size, _as_ts(int(fire))))
+        kd["recent"] = [t for t in recent if t >= wm_us - d_us]
+        return out, [int(f) for f in opened], bool(opened or kd["recent"])
 
-    return _start(events, "user_id", delay).select("user_id", "seq", "ip", "event_type", "ts").groupBy(
-        "user_id").applyInPandasWithState(detect, BURST_SCHEMA, STATE_SCHEMA, "append",
-                                          GroupStateTimeout.EventTimeTimeout)
+    return _detector(events, "user_id", ["event_type", "ip"], delay, step, BURST_SCHEMA, buckets)
 
 
 PAIR_SCHEMA = T.StructType([
@@ -137,35 +150,27 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
-def consecutive_login_stream(events: DataFrame, within="2 seconds", delay="10 seconds",
-                             fail: str = "fail") -> DataFrame:
+def consecutive_login_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail",
+                             buckets: int | None = None) -> DataFrame:
     """Streaming alerts for a failed login right after another less than ``within`` earlier, in event-time order."""
     d_us = duration_micros(within)
-    zone = events.sparkSession.conf.get("spark.sql.session.timeZone")
 
-    def detect(key, pdfs, state: GroupState):
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_us = wm_ms * 1000
-        doc = _load(state)
-        _buffer(doc, pdfs, ["event_type", "ip"], wm_us, zone)
+    def step(user, kd, wm_us):
         out = []
-        last = doc.get("last")
-        for ts, seq, event_type, ip in _ready(doc, wm_us):
+        last = kd.get("last")
+        for ts, seq, event_type, ip in _ready(kd, wm_us):
             if last and last[2] == fail and event_type == fail and ts - last[0] < d_us:
-                alert = "+".join([str(key[0]), ip or "", event_type])
-                out.append((key[0], ip, event_type, _as_ts(ts), seq, last[1], _as_ts(last[0]), alert))
+                alert = "+".join([str(user), ip or "", event_type])
+                out.append((user, ip, event_type, _as_ts(ts), seq, last[1], _as_ts(last[0]), alert))
             last = [ts, seq, event_type]
-        doc["last"] = last
         keep = bool(last and last[0] + d_us > wm_us)
-        if not keep:
-            doc.pop("last", None)
-        _finish(state, doc, [], wm_ms, keep=keep)
-        if out:
-            yield pd.DataFrame(out, columns=PAIR_SCHEMA.fieldNames())
+        if keep:
+            kd["last"] = last
+        else:
+            kd.pop("last", None)
+        return out, [], keep
 
-    return _start(events, "user_id", delay).select("user_id", "seq", "ip", "event_type", "ts").groupBy(
-        "user_id").applyInPandasWithState(detect, PAIR_SCHEMA, STATE_SCHEMA, "append",
-                                          GroupStateTimeout.EventTimeTimeout)
+    return _detector(events, "user_id", ["event_type", "ip"], delay, step, PAIR_SCHEMA, buckets)
 
 
 OUTCOME_SCHEMA = T.StructType([
@@ -175,36 +180,26 @@ OUTCOME_SCHEMA = T.StructType([
 
 
 def order_outcomes_stream(events: DataFrame, within="15 seconds", delay="30 seconds", create: str = "create",
-                          pay: str = "pay") -> DataFrame:
+                          pay: str = "pay", buckets: int | None = None) -> DataFrame:
     """Streaming order outcomes: each create succeeds on a pay less than ``within`` later, else times out.
 
     A timeout is emitted once the watermark passes the create's deadline,
     even when the order receives no further events.
     """
     d_us = duration_micros(within)
-    zone = events.sparkSession.conf.get("spark.sql.session.timeZone")
 
-    def detect(key, pdfs, state: GroupState):
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_us = wm_ms * 1000
-        doc = _load(state)
-        doc.setdefault("open", [])
-        _buffer(doc, pdfs, ["event_type"], wm_us, zone)
+    def step(order, kd, wm_us):
+        opened = kd.setdefault("open", [])
         out = []
-        for ts, seq, event_type in _ready(doc, wm_us):
+        for ts, seq, event_type in _ready(kd, wm_us):
             if event_type == create:
-                doc["open"].append([ts, seq])
+                opened.append([ts, seq])
             elif event_type == pay:
-                for c_ts, c_seq in doc["open"]:
-                    out.append((key[0], c_seq, _as_ts(c_ts), "success" if ts - c_ts < d_us else "timeout"))
-                doc["open"] = []
-        due = [c for c in doc["open"] if c[0] + d_us <= wm_us]
-        doc["open"] = [c for c in doc["open"] if c[0] + d_us > wm_us]
-        out.extend((key[0], c_seq, _as_ts(c_ts), "timeout") for c_ts, c_seq in due)
-        _finish(state, doc, [c[0] + d_us for c in doc["open"]], wm_ms, keep=bool(doc["open"]))
-        if out:
-            yield pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames())
-
-    return _start(events, "order_id", delay).select("order_id", "seq", "event_type", "ts").groupBy(
-        "order_id").applyInPandasWithState(detect, OUTCOME_SCHEMA, STATE_SCHEMA, "append",
-                                           GroupStateTimeout.EventTimeTimeout)
+                out.extend((order, c_seq, _as_ts(c_ts), "success" if ts - c_ts < d_us else "timeout")
+                           for c_ts, c_seq in opened)
+                opened = []
+        out.extend((order, c_seq, _as_ts(c_ts), "timeout") for c_ts, c_seq in opened if c_ts + d_us <= wm_us)
+        kd["open"] = [c for c in opened if c[0] + d_us > wm_us]
+        return out, [c[0] + d_us for c in kd["open"]], bool(kd["open"])
+
+    return _detector(events, "order_id", ["event_type"], delay, step, OUTCOME_SCHEMA, buckets)

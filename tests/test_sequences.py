@@ -176,3 +176,15 @@ def test_order_outcomes_match_model(spark):
     for events in by_key(rows).values():
         want |= model_outcomes(events, 15)
     assert got == want
+
+
+def test_first_follower_matches_across_small_buckets(spark):
+    from eventlens.operators.sequences import first_follower
+    rows = random_keys(5)
+    df = spark.createDataFrame([(seq, key, kind, at(1_700_000_000 + t)) for key, seq, kind, t in rows],
+                               ORDER_SCHEMA)
+    create = F.coalesce(F.col("event_type") == "create", F.lit(False))
+    pay = F.coalesce(F.col("event_type") == "pay", F.lit(False))
+    small = first_follower(df, "order_id", create, pay, bucket="2 seconds")
+    large = first_follower(df, "order_id", create, pay, bucket="1 day")
+    assert sorted(small.collect()) == sorted(large.collect())
