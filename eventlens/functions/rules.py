@@ -25,6 +25,7 @@ PAY = "pay"
 
 
 def is_view(col: Column | str = "behavior") -> Column:
+    """True for a page view: behaviour exactly 'pv'."""
     return F.col(col) == F.lit(VIEW) if isinstance(col, str) else col == F.lit(VIEW)
 
 
@@ -34,4 +35,5 @@ def is_value(col: str, value: str) -> Column:
 
 
 def one_of(col: str, values) -> Column:
+    """Exact membership in ``values`` that is false, never null, for a null value."""
     return F.coalesce(F.col(col).isin(list(values)), F.lit(False))

@@ -19,10 +19,12 @@ def event_time_from_epoch(seconds: Column) -> Column:
 
 
 def to_micros(ts: Column) -> Column:
+    """Epoch microseconds of a timestamp."""
     return F.unix_micros(ts)
 
 
 def from_micros(us: Column) -> Column:
+    """Timestamp from epoch microseconds."""
     return F.timestamp_micros(us)
 
 

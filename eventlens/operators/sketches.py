@@ -121,8 +121,10 @@ def sliding_top_k(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minut
 
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
+    """HyperLogLog++ distinct count with relative standard error ``rsd``, as a double."""
     return F.approx_count_distinct(col, rsd).cast("double")
 
 
 def approx_quantiles(col: str, probabilities: Sequence[float], accuracy: int = 10_000) -> Column:
+    """Quantiles at ``probabilities``, each a value of the input within ``n / accuracy`` ranks."""
     return F.percentile_approx(col, list(probabilities), accuracy)

@@ -40,33 +40,40 @@ def rank_hot_items(view_rows: DataFrame, size="1 hour", slide="5 minutes", n: in
 
 
 def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct page-view records with all six columns."""
     return views(spark, data_dir)
 
 
 def item_window_counts(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes") -> DataFrame:
+    """Views per item in every sliding window, labelled by window end."""
     return sliding_count(views(spark, data_dir, ["item_id", "ts"]), "item_id", size, slide)
 
 
 def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
+    """The ``n`` most viewed items of every sliding window: ``(window_end, rank, item_id, view_count)``."""
     return rank_hot_items(views(spark, data_dir, ["item_id", "ts"]), size, slide, n)
 
 
 def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
+    """One fixed-format text block per window with its hot-items ranking."""
     return ranking_report(hot_items(spark, data_dir, size, slide, n), "item_id")
 
 
 def hot_categories(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
+    """The ``n`` most viewed categories of every sliding window, by the category on each view."""
     rows = views(spark, data_dir, ["category_id", "ts"]).filter(F.col("category_id").isNotNull())
     return sliding_top_n(rows, "category_id", n, size, slide)
 
 
 def top_items_by_behavior(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes",
                           n: int = 3) -> DataFrame:
+    """The ``n`` top items of every sliding window for each behaviour: views, carts, favourites, buys."""
     rows = known_behaviors(spark, data_dir, ["behavior", "item_id", "ts"], F.col("item_id").isNotNull())
     return sliding_top_n(rows, "item_id", n, size, slide, count_name="event_count", extra_group=["behavior"])
 
 
 def page_views_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct viewing users per UTC hour."""
     return (
         views(spark, data_dir, ["user_id", "ts"])
         .groupBy(floor_time(F.col("ts"), "hour").alias("hour_start"))
@@ -86,12 +93,14 @@ def visitors_per_hour_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 def heavy_items_daily_approx(spark: SparkSession, data_dir: str, share: float = 0.01,
                              max_tracked: int = sketches.DEFAULT_TRACKED) -> DataFrame:
+    """Items holding at least ``share`` of a UTC day's views, with sketch-estimated counts."""
     rows = views(spark, data_dir, ["item_id", "ts"]).select(utc_day(F.col("ts")).alias("day"), "item_id")
     return sketches.heavy_hitters(rows, ["day"], "item_id", share, max_tracked=max_tracked, count_name="est_views")
 
 
 def hot_items_approx(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3,
                      max_tracked: int = sketches.DEFAULT_TRACKED) -> DataFrame:
+    """Approximate top ``n`` items per sliding window from bounded-size per-pane sketches."""
     return sketches.sliding_top_k(views(spark, data_dir, ["item_id", "ts"]), "item_id", n, size, slide,
                                   max_tracked=max_tracked)
 
@@ -106,6 +115,7 @@ def _rate(num: str, den: str):
 
 
 def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: views, carts, favourites, buys, distinct viewers and buys per view."""
     rows = known_behaviors(spark, data_dir, ["item_id", "user_id", "behavior", "ts"], F.col("item_id").isNotNull())
     viewer = F.when(F.col("behavior") == F.lit(rules.VIEW), F.col("user_id"))
     return (
@@ -116,6 +126,7 @@ def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC day: counts of each behaviour, distinct buyers and buys per view."""
     rows = known_behaviors(spark, data_dir, ["category_id", "user_id", "behavior", "ts"],
                            F.col("category_id").isNotNull())
     buyer = F.when(F.col("behavior") == F.lit("buy"), F.col("user_id"))
@@ -128,6 +139,7 @@ def category_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, distinct users and distinct items per UTC day and behaviour value as written."""
     keep = F.col("ts").isNotNull() & F.col("behavior").isNotNull()
     rows = records(spark, data_dir, "behavior_events", ["user_id", "item_id", "behavior", "ts"], where=keep)
     return rows.groupBy(utc_day(F.col("ts")).alias("day"), "behavior").agg(
@@ -157,6 +169,7 @@ def item_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_per_category_daily(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most viewed items of each category on each UTC day."""
     rows = views(spark, data_dir, ["category_id", "item_id", "ts"]).filter(F.col("category_id").isNotNull())
     counts = rows.groupBy(utc_day(F.col("ts")).alias("day"), "category_id", "item_id").agg(
         F.count(F.lit(1)).alias("view_count"))
@@ -165,6 +178,7 @@ def hot_items_per_category_daily(spark: SparkSession, data_dir: str, n: int = 3)
 
 
 def user_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and UTC day: views, distinct items and first and last view time."""
     rows = views(spark, data_dir, ["user_id", "item_id", "ts"]).filter(F.col("user_id").isNotNull())
     return rows.groupBy("user_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("views"),
@@ -175,10 +189,12 @@ def user_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behaviour table with replayed copies removed: one row per ``seq``."""
     return records(spark, data_dir, "behavior_events", ALL_COLUMNS)
 
 
 def validate_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct behaviour records, each marked ``valid`` or ``rejected``."""
     ok = (F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull()
           & rules.one_of("behavior", rules.BEHAVIORS))
     return records(spark, data_dir, "behavior_events", ALL_COLUMNS).withColumn(
@@ -186,4 +202,5 @@ def validate_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behaviour table as delivered, copies included."""
     return read_table(spark, data_dir, "behavior_events")

@@ -10,26 +10,32 @@ from eventlens.sources.tables import read_table
 
 
 def behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour CSV landing lines as line records."""
     return read_table(spark, data_dir, "behavior_lines")
 
 
 def access_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log landing lines as line records."""
     return read_table(spark, data_dir, "access_log_lines")
 
 
 def ingest_behavior_csv(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed behaviour rows, one per valid CSV line (malformed lines dropped unless ``on_error='fail'``)."""
     return behavior_csv.ingest_behavior_csv(behavior_lines(spark, data_dir), on_error=on_error)
 
 
 def behavior_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed behaviour CSV lines with their file, line number, text and a reason."""
     return behavior_csv.rejected_rows(behavior_csv.parse_behavior_lines(behavior_lines(spark, data_dir)))
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed requests in UTC, one per valid access-log line (malformed lines dropped unless ``on_error='fail'``)."""
     return access_log.ingest_access_log(access_log_lines(spark, data_dir), on_error=on_error)
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed access-log lines with their file, line number, text and a reason."""
     return access_log.rejected_rows(access_log.parse_access_log(access_log_lines(spark, data_dir)))
 
 

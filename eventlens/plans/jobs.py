@@ -102,22 +102,27 @@ def run_order_outcomes_job(spark: SparkSession, events_path: str, output_dir: st
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hot-items job over the behaviour landing lines of ``data_dir``; returns its ranking."""
     return run_hot_items_job(spark, table_path(data_dir, "behavior_lines"), fresh_dir(spark, "hot_items_job"))
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hot-URL job over the access-log lines of ``data_dir``; returns its ranking."""
     return run_hot_urls_job(spark, table_path(data_dir, "access_log_lines"), fresh_dir(spark, "hot_urls_job"))
 
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the login-burst job over the login events of ``data_dir``; returns its alerts."""
     return run_login_failure_bursts_job(spark, table_path(data_dir, "login_events"),
                                         fresh_dir(spark, "login_failure_bursts_job"))
 
 
 def consecutive_login_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consecutive-failure job over the login events of ``data_dir``; returns its alerts."""
     return run_consecutive_login_failures_job(spark, table_path(data_dir, "login_events"),
                                               fresh_dir(spark, "consecutive_login_failures_job"))
 
 
 def order_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order-outcome job over the order events of ``data_dir``; returns both outputs together."""
     return run_order_outcomes_job(spark, table_path(data_dir, "order_events"), fresh_dir(spark, "order_outcomes_job"))

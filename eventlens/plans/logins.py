@@ -28,11 +28,13 @@ def failure_bursts(events: DataFrame, key: str = "user_id", within="2 seconds")
 
 
 def login_failure_bursts(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """The first failure of every burst of two or more failed logins per user."""
     return failure_bursts(logins(spark, data_dir), "user_id", within).select(
         "user_id", "ip", "event_type", "ts", "seq", "failures", "fire_ts")
 
 
 def ip_failure_bursts(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """Failure bursts per client address, with the distinct accounts each burst touched."""
     users = F.countDistinct("user_id").alias("users")
     found = bursts(logins(spark, data_dir, "ip"), "ip", rules.is_value("event_type", rules.FAIL), within,
                    first_columns=["user_id"], extra_aggs=[users])
@@ -40,6 +42,7 @@ def ip_failure_bursts(spark: SparkSession, data_dir: str, within="2 seconds") ->
 
 
 def consecutive_login_failures(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """Each failed login right after another failure of the same user less than ``within`` earlier."""
     fail = rules.is_value("event_type", rules.FAIL)
     pairs = adjacent_pairs(logins(spark, data_dir), "user_id", fail, fail, within)
     return pairs.select("user_id", "ip", "event_type", "ts", "seq", "first_seq", "first_ts",
@@ -47,12 +50,14 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, within="2 sec
 
 
 def consecutive_ip_failures(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """Each failed login right after another failure from the same address less than ``within`` earlier."""
     fail = rules.is_value("event_type", rules.FAIL)
     pairs = adjacent_pairs(logins(spark, data_dir, "ip"), "ip", fail, fail, within, carry=["user_id"])
     return pairs.select("ip", "user_id", "ts", "seq", "first_seq", "first_user_id")
 
 
 def success_after_failure(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """Successful logins right after a failure of the same user less than ``within`` earlier."""
     pairs = adjacent_pairs(logins(spark, data_dir), "user_id", rules.is_value("event_type", rules.FAIL),
                            rules.is_value("event_type", rules.SUCCESS), within, carry=["ip"])
     return pairs.select("user_id", "ip", "ts", "seq", F.col("first_seq").alias("fail_seq"),
@@ -72,6 +77,7 @@ def login_bursts_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_accounts_daily(spark: SparkSession, data_dir: str, within="2 seconds") -> DataFrame:
+    """Per user and UTC day of a burst's first failure: bursts, failures in them and the largest burst."""
     found = failure_bursts(logins(spark, data_dir), "user_id", within)
     return found.groupBy("user_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("bursts"), F.sum("failures").cast("bigint").alias("failures"),
@@ -79,6 +85,7 @@ def burst_accounts_daily(spark: SparkSession, data_dir: str, within="2 seconds")
 
 
 def login_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and UTC day: attempts, failures, successes and distinct addresses."""
     return logins(spark, data_dir).groupBy("user_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("event_type") == F.lit(rules.FAIL)).alias("failures"),
@@ -88,6 +95,7 @@ def login_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ip_login_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client address and UTC hour: attempts, failures and distinct accounts tried."""
     return logins(spark, data_dir, "ip").groupBy("ip", floor_time(F.col("ts"), "hour").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("event_type") == F.lit(rules.FAIL)).alias("failures"),
@@ -96,11 +104,13 @@ def ip_login_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct login records, each marked ``valid`` or ``rejected``."""
     ok = F.col("user_id").isNotNull() & F.col("ts").isNotNull() & rules.one_of("event_type", rules.LOGIN_TYPES)
     return records(spark, data_dir, "login_events", COLUMNS).withColumn(
         "status", F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")))
 
 
 def late_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login events that arrived behind the newest time already seen, with the lag."""
     rows = records(spark, data_dir, "login_events", ["user_id", "event_type", "ts"], where=F.col("ts").isNotNull())
     return behind_newest(rows).select("seq", "user_id", "event_type", "ts", "max_seen_ts", "lag_seconds")

@@ -46,18 +46,21 @@ def create_outcomes(events: DataFrame, within=TIMEOUT) -> DataFrame:
 
 
 def order_outcomes(spark: SparkSession, data_dir: str, within=TIMEOUT) -> DataFrame:
+    """One outcome per create: ``success`` when paid less than ``within`` later, else ``timeout``."""
     return create_outcomes(order_events(spark, data_dir), within).select(
         "order_id", "create_seq", "create_ts",
         F.when(F.col("matched"), F.lit("success")).otherwise(F.lit("timeout")).alias("outcome"))
 
 
 def order_payment_matches(spark: SparkSession, data_dir: str, within=TIMEOUT) -> DataFrame:
+    """Creates paid in time, with the matching pay and the whole seconds it took."""
     return create_outcomes(order_events(spark, data_dir), within).filter("matched").select(
         "order_id", "create_seq", "create_ts", "pay_seq", "pay_ts",
         whole_seconds_between(F.col("pay_ts"), F.col("create_ts")).alias("latency_seconds"))
 
 
 def order_timeouts(spark: SparkSession, data_dir: str, within=TIMEOUT) -> DataFrame:
+    """Creates not paid in time, with their deadline and the late pay if one came."""
     deadline = F.timestamp_micros(F.unix_micros(F.col("create_ts")) + F.lit(duration_micros(within)))
     return create_outcomes(order_events(spark, data_dir), within).filter(~F.col("matched")).select(
         "order_id", "create_seq", "create_ts", deadline.alias("deadline_ts"), F.col("pay_ts").alias("late_pay_ts"))
@@ -77,6 +80,7 @@ def unmatched_payments(spark: SparkSession, data_dir: str, within=TIMEOUT) -> Da
 
 
 def order_outcome_rates_hourly(spark: SparkSession, data_dir: str, within=TIMEOUT) -> DataFrame:
+    """Per UTC hour of creation: creates, successes, timeouts and the success rate."""
     outcomes = create_outcomes(order_events(spark, data_dir), within)
     return (
         outcomes.groupBy(floor_time(F.col("create_ts"), "hour").alias("hour_start"))
@@ -87,6 +91,7 @@ def order_outcome_rates_hourly(spark: SparkSession, data_dir: str, within=TIMEOU
 
 
 def order_outcomes_by_order(spark: SparkSession, data_dir: str, within=TIMEOUT) -> DataFrame:
+    """One verdict per order: ``success`` when any of its creates was paid in time."""
     outcomes = create_outcomes(order_events(spark, data_dir), within)
     return (
         outcomes.groupBy("order_id")
@@ -96,6 +101,7 @@ def order_outcomes_by_order(spark: SparkSession, data_dir: str, within=TIMEOUT)
 
 
 def payment_latency_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of creation: paid creates and approximate median and 95th percentile latency."""
     outcomes = create_outcomes(order_events(spark, data_dir)).filter(F.col("pay_ts").isNotNull())
     latency = ((F.unix_micros("pay_ts") - F.unix_micros("create_ts")) / F.lit(1_000_000)).cast("double")
     q = sketches.approx_quantiles("latency", [0.5, 0.95], accuracy)
@@ -146,11 +152,13 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order records, each marked ``valid`` or ``rejected``."""
     ok = F.col("order_id").isNotNull() & F.col("ts").isNotNull() & rules.one_of("event_type", rules.ORDER_TYPES)
     return records(spark, data_dir, "order_events", COLUMNS).withColumn(
         "status", F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")))
 
 
 def late_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order events that arrived behind the newest time already seen, with the lag."""
     rows = records(spark, data_dir, "order_events", ["order_id", "event_type", "ts"], where=F.col("ts").isNotNull())
     return behind_newest(rows).select("seq", "order_id", "event_type", "ts", "max_seen_ts", "lag_seconds")

@@ -24,5 +24,6 @@ def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour events that arrived behind the newest time already seen, with the lag."""
     rows = records(spark, data_dir, "behavior_events", ["item_id", "behavior", "ts"], where=F.col("ts").isNotNull())
     return behind_newest(rows).select("seq", "item_id", "behavior", "ts", "max_seen_ts", "lag_seconds")

@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     folder = resources.files("eventlens.plans")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """The reference SQL text of query ``name``."""
     return resources.files("eventlens.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -20,31 +20,37 @@ def rank_hot_urls(rows: DataFrame, size="10 minutes", slide="5 seconds", n: int
 
 
 def url_window_counts(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds") -> DataFrame:
+    """Requests per exact URL in every sliding window, labelled by window end."""
     return sliding_count(requests(spark, data_dir).select("url", "ts"), "url", size, slide)
 
 
 def hot_urls(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds", n: int = 5) -> DataFrame:
+    """The ``n`` most requested URLs of every sliding window: ``(window_end, rank, url, view_count)``."""
     return rank_hot_urls(requests(spark, data_dir).select("url", "ts"), size, slide, n)
 
 
 def hot_urls_report(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds",
                     n: int = 5) -> DataFrame:
+    """One fixed-format text block per window with its hot-URL ranking."""
     return ranking_report(hot_urls(spark, data_dir, size, slide, n), "url", key_label=URL_LABEL,
                           count_label=URL_VIEWS_LABEL)
 
 
 def hot_ips(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds", n: int = 5) -> DataFrame:
+    """The ``n`` busiest client addresses of every sliding window, to spot crawlers and abuse."""
     return sliding_top_n(requests(spark, data_dir).select("ip", "ts"), "ip", n, size, slide,
                          count_name="request_count")
 
 
 def hot_urls_approx(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds", n: int = 5,
                     max_tracked: int = sketches.DEFAULT_TRACKED) -> DataFrame:
+    """Approximate top ``n`` URLs per sliding window from bounded-size per-pane sketches."""
     return sketches.sliding_top_k(requests(spark, data_dir).select("url", "ts"), "url", n, size, slide,
                                   max_tracked=max_tracked)
 
 
 def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, distinct clients and distinct URLs per UTC minute and method as written."""
     return (
         requests(spark, data_dir)
         .groupBy(floor_time(F.col("ts"), "minute").alias("minute_start"), "method")
@@ -54,6 +60,7 @@ def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_urls_daily(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most requested URLs of each UTC day, with their distinct clients."""
     per_url = (
         requests(spark, data_dir)
         .groupBy(utc_day(F.col("ts")).alias("day"), "url")
@@ -63,6 +70,7 @@ def top_urls_daily(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 
 def url_clients_daily_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct client addresses per URL and UTC day."""
     return (
         requests(spark, data_dir)
         .groupBy(utc_day(F.col("ts")).alias("day"), "url")
@@ -71,6 +79,7 @@ def url_clients_daily_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 
 def url_minute_load_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per URL: minutes with requests and approximate median and 99th percentile requests per minute."""
     per_minute = (
         requests(spark, data_dir)
         .groupBy("url", floor_time(F.col("ts"), "minute").alias("minute"))
@@ -82,6 +91,7 @@ def url_minute_load_quantiles_approx(spark: SparkSession, data_dir: str, accurac
 
 
 def late_access_log_lines(spark: SparkSession, data_dir: str, tolerance_seconds: int = 5) -> DataFrame:
+    """Valid log lines more than ``tolerance_seconds`` behind the newest time already seen."""
     rows = requests(spark, data_dir).select("line_id", "file_name", "url", "ts")
     late = behind_newest(rows, order="line_id")
     return late.filter(F.col("lag_us") > tolerance_seconds * 1_000_000).select(

@@ -62,10 +62,12 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that are neither blank nor malformed."""
     return parsed.filter(~F.col("blank") & F.col("reason").isNull())
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Malformed lines: ``line_id, file_name, line_no, value, reason``."""
     return parsed.filter(~F.col("blank") & F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "value", "reason")
 

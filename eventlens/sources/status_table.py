@@ -35,6 +35,7 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
 
 
 def read_status(spark: SparkSession, root: str) -> DataFrame | None:
+    """The status rows of the newest committed version, or None for an empty table."""
     version = committed_version(spark, root)
     return None if version is None else spark.read.parquet(f"{root}/v={version}/status")
 

@@ -54,6 +54,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
