@@ -10,17 +10,24 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read text files, one row per line, numbered within each file.
 
     ``line_id`` rises in file order within each input split; ``line_no`` is the
-    1-based position of the line in its file.  Numbering shuffles by file name,
-    so each file's lines are numbered by one task; landing files are bounded
-    in size by their producers.
+    1-based position of the line in its file.  Lines are counted per input
+    split (file and block start); a prefix sum over the splits of each file,
+    one small row per split, gives each split's first line number, so no file
+    is ever gathered into one task.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("value"),
     )
-    numbering = Window.partitionBy("file_name").orderBy("line_id")
-    return lines.select("line_id", "file_name", F.row_number().over(numbering).cast("int").alias("line_no"), "value")
+    splits = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"),
+                                                      F.min("line_id").alias("_first_id"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    line_no = (F.col("line_id") - F.col("_first_id") + F.col("_before") + F.lit(1)).cast("int")
+    return lines.join(splits, ["file_name", "_block"]).select("line_id", "file_name", line_no.alias("line_no"),
+                                                              "value")
 
 
 def without_line_break(value: Column) -> Column:

@@ -110,3 +110,21 @@ def test_rejects_carry_the_line_record(spark):
     rejected = access_log.rejected_rows(access_log.parse_access_log(lines(spark, ["", "junk"]))).collect()
     assert [(r.line_no, r.value, r.file_name) for r in rejected] == [(2, "junk", "f.csv")]
     assert rejected[0].reason
+
+
+def test_scan_text_numbers_lines_across_splits(spark, tmp_path):
+    from eventlens.sources.text import scan_text
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, count in (("a.log", 3000), ("b.log", 17)):
+        (folder / name).write_text("".join(f"{name} line {i}\n" for i in range(1, count + 1)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = scan_text(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 3017
+    for r in rows:
+        assert r.value == f"{r.file_name.rsplit('/', 1)[-1]} line {r.line_no}"
+    assert len({r.line_id for r in rows}) == 3017
