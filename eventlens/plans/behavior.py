@@ -81,6 +81,15 @@ def page_views_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_views_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct viewing users per UTC day, the daily traffic summary."""
+    return (
+        views(spark, data_dir, ["user_id", "ts"])
+        .groupBy(utc_day(F.col("ts")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("page_views"), F.countDistinct("user_id").alias("visitors"))
+    )
+
+
 def visitors_per_hour_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate per hour; the standard error is ``rsd`` of the true count."""
     return (
