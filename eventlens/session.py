@@ -50,15 +50,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/eventlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the ``eventlens`` package importable by Python workers on every executor.
 
     Stateful stream detectors run Python on executors.  When the package is
-    not installed there, a zip of it is built once per session on the driver
-    and distributed with ``addPyFile``.
+    not installed there, a zip of it is built once per application on the
+    driver and distributed with ``addPyFile``; every session of the
+    application then shares it.
     """
-    flag = "eventlens.shipped"
-    if spark.conf.get(flag, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     import os
     import tempfile
@@ -73,4 +77,4 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(flag, "true")
+    _SHIPPED.add(app)
