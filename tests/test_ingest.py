@@ -59,7 +59,7 @@ def test_ingest_fails_on_a_malformed_line_by_default(spark):
     assert behavior_csv.ingest_behavior_csv(lines(spark, ["1,2,3,pv,1", "bad"]), on_error="drop").count() == 1
 
 
-# Eight requests in one minute, in the file order of the project's sample log.
+# Eight made-up requests for distinct pages within one minute, arriving out of time order.
 SECONDS = [3, 43, 47, 12, 7, 34, 57, 50]
 DEMO = [f"192.0.2.1 - - 17/05/2015:10:05:{s:02d} +0000 GET /page/{i}" for i, s in enumerate(SECONDS)]
 

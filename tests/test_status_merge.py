@@ -1,4 +1,7 @@
-"""Merging order events into the status table batch by batch."""
+"""Merging order events into the status table batch by batch.
+
+The small batches here are made up for the tests.
+"""
 
 import datetime as dt
 
