@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.text import first_fault, without_line_break
+from eventlens.sources.text import first_fault, parsed_once, without_line_break
 
 TYPED_COLUMNS = ["ip", "user_id", "ts", "method", "url"]
 
@@ -23,42 +23,53 @@ OFFSET_PATTERN = "^([+-])([0-9]{2})([0-9]{2})\\z"
 def event_time_from_text(clock: Column, offset: Column) -> Column:
     """UTC event time from ``dd/MM/yyyy:HH:mm:ss`` local clock text and a ``[+-]HHMM`` offset.
 
-    Null when the text is not a real calendar date and clock time.
+    Null when the text is not a real calendar date and clock time.  The shape
+    is checked once with a pattern; the fields then sit at fixed positions.
     """
-    day, month, year, hour, minute, second = (
-        F.regexp_extract(clock, CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7))
-    shaped = F.coalesce(clock.rlike(CLOCK_PATTERN), F.lit(False))
+    shaped = F.coalesce(clock.rlike(CLOCK_PATTERN), F.lit(False)) & F.coalesce(offset.rlike(OFFSET_PATTERN),
+                                                                              F.lit(False))
+
+    def field(text: Column, pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    day, month, year = field(clock, 1, 2), field(clock, 4, 2), field(clock, 7, 4)
+    hour, minute, second = field(clock, 12, 2), field(clock, 15, 2), field(clock, 18, 2)
     in_range = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     local = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    sign = F.when(F.regexp_extract(offset, OFFSET_PATTERN, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_s = (F.regexp_extract(offset, OFFSET_PATTERN, 2).try_cast("int") * 3600
-             + F.regexp_extract(offset, OFFSET_PATTERN, 3).try_cast("int") * 60)
-    utc_us = F.unix_micros(local) - sign * off_s * F.lit(1_000_000).cast("bigint")
-    ok = shaped & in_range & F.coalesce(offset.rlike(OFFSET_PATTERN), F.lit(False))
-    return F.when(ok, F.timestamp_micros(utc_us))
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_s = field(offset, 2, 2) * 3600 + field(offset, 4, 2) * 60
+    utc_us = F.unix_micros(local) - (sign * off_s).cast("bigint") * F.lit(1_000_000)
+    return F.when(shaped, F.when(in_range, F.timestamp_micros(utc_us)))
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Add ``blank``, the typed fields and ``reason`` (null for a valid line) to each line record."""
+    """Add ``blank``, the typed fields and ``reason`` (null for a valid line) to each line record.
+
+    The line is split once and each derived value is projected once, so the
+    fault checks read columns instead of re-parsing the text.
+    """
     text = without_line_break(F.col("value"))
-    tokens = F.split(text, " ", -1)
-    tok = [F.get(tokens, i) for i in range(7)]
-    ts = event_time_from_text(tok[3], tok[4])
-    reason = first_fault(
-        (F.size(tokens) >= 7, "fewer than seven tokens"),
-        (F.coalesce(tok[3].rlike(CLOCK_PATTERN), F.lit(False)), "time is not dd/MM/yyyy:HH:mm:ss"),
-        (F.coalesce(tok[4].rlike(OFFSET_PATTERN), F.lit(False)), "offset is not [+-]HHMM"),
-        (ts.isNotNull(), "time is not a calendar date and clock time"),
-        (tok[5] != F.lit(""), "empty method"),
-        (tok[6] != F.lit(""), "empty url"),
-    )
-    blank = text == F.lit("")
-    return lines.select(
+    split = lines.select("*", F.split(text, " ", -1).alias("_tok"), (text == F.lit("")).alias("blank"))
+    tokens = split.select("*", F.size("_tok").alias("_n"), *[F.get(F.col("_tok"), i).alias(f"_t{i}") for i in range(7)])
+    timed = tokens.select(
         "*",
-        blank.alias("blank"),
-        tok[0].alias("ip"), tok[2].alias("user_id"), ts.alias("ts"), tok[5].alias("method"), tok[6].alias("url"),
-        F.when(~blank, reason).alias("reason"),
+        F.coalesce(F.col("_t3").rlike(CLOCK_PATTERN), F.lit(False)).alias("_clock_ok"),
+        F.coalesce(F.col("_t4").rlike(OFFSET_PATTERN), F.lit(False)).alias("_offset_ok"),
+        event_time_from_text(F.col("_t3"), F.col("_t4")).alias("ts"),
+    )
+    reason = first_fault(
+        (F.col("_n") >= 7, "fewer than seven tokens"),
+        (F.col("_clock_ok"), "time is not dd/MM/yyyy:HH:mm:ss"),
+        (F.col("_offset_ok"), "offset is not [+-]HHMM"),
+        (F.col("ts").isNotNull(), "time is not a calendar date and clock time"),
+        (F.col("_t5") != F.lit(""), "empty method"),
+        (F.col("_t6") != F.lit(""), "empty url"),
     )
+    return parsed_once(timed.select(
+        *lines.columns, "blank",
+        F.col("_t0").alias("ip"), F.col("_t2").alias("user_id"), "ts", F.col("_t5").alias("method"),
+        F.col("_t6").alias("url"), F.when(~F.col("blank"), reason).alias("reason"),
+    ))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

@@ -13,35 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_time_from_epoch
-from eventlens.sources.text import first_fault, integer_text, without_line_break
+from eventlens.sources.text import first_fault, integer_text, parsed_once, without_line_break
 
 TYPED_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
 def parse_behavior_lines(lines: DataFrame) -> DataFrame:
-    """Add ``blank``, the typed fields and ``reason`` (null for a valid line) to each line record."""
+    """Add ``blank``, the typed fields and ``reason`` (null for a valid line) to each line record.
+
+    The line is split once and each field is cast once; the fault checks
+    read those columns instead of re-parsing the text.
+    """
     text = without_line_break(F.col("value"))
-    fields = F.split(text, ",", -1)
-    tok = [F.get(fields, i) for i in range(5)]
-    user_id, item_id, ts_s = (tok[0].try_cast("bigint"), tok[1].try_cast("bigint"), tok[4].try_cast("bigint"))
-    category_id = tok[2].try_cast("int")
-    ts = event_time_from_epoch(ts_s)
-    reason = first_fault(
-        (F.size(fields) >= 5, "fewer than five fields"),
-        (integer_text(tok[0]) & user_id.isNotNull(), "user_id is not a bigint"),
-        (integer_text(tok[1]) & item_id.isNotNull(), "item_id is not a bigint"),
-        (integer_text(tok[2]) & category_id.isNotNull(), "category_id is not an int"),
-        (integer_text(tok[4]) & ts_s.isNotNull(), "time is not a bigint"),
-        (ts.isNotNull(), "time outside years 1 to 9999"),
-    )
-    blank = text == F.lit("")
-    return lines.select(
+    split = lines.select("*", F.split(text, ",", -1).alias("_f"), (text == F.lit("")).alias("blank"))
+    fields = split.select("*", F.size("_f").alias("_n"), *[F.get(F.col("_f"), i).alias(f"_t{i}") for i in range(5)])
+    typed = fields.select(
         "*",
-        blank.alias("blank"),
-        user_id.alias("user_id"), item_id.alias("item_id"), category_id.alias("category_id"),
-        tok[3].alias("behavior"), ts.alias("ts"),
-        F.when(~blank, reason).alias("reason"),
+        F.col("_t0").try_cast("bigint").alias("_user"), F.col("_t1").try_cast("bigint").alias("_item"),
+        F.col("_t2").try_cast("int").alias("_category"), F.col("_t4").try_cast("bigint").alias("_secs"),
+        *[integer_text(F.col(f"_t{i}")).alias(f"_int{i}") for i in (0, 1, 2, 4)],
+    ).withColumn("_ts", event_time_from_epoch(F.col("_secs")))
+    reason = first_fault(
+        (F.col("_n") >= 5, "fewer than five fields"),
+        (F.col("_int0") & F.col("_user").isNotNull(), "user_id is not a bigint"),
+        (F.col("_int1") & F.col("_item").isNotNull(), "item_id is not a bigint"),
+        (F.col("_int2") & F.col("_category").isNotNull(), "category_id is not an int"),
+        (F.col("_int4") & F.col("_secs").isNotNull(), "time is not a bigint"),
+        (F.col("_ts").isNotNull(), "time outside years 1 to 9999"),
     )
+    return parsed_once(typed.select(
+        *lines.columns, "blank",
+        F.col("_user").alias("user_id"), F.col("_item").alias("item_id"), F.col("_category").alias("category_id"),
+        F.col("_t3").alias("behavior"), F.col("_ts").alias("ts"),
+        F.when(~F.col("blank"), reason).alias("reason"),
+    ))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

@@ -46,3 +46,14 @@ def first_fault(*checks: tuple[Column, str]) -> Column:
     for ok, message in reversed(checks):
         expr = F.when(~ok, F.lit(message)).otherwise(expr if expr is not None else F.lit(None).cast("string"))
     return expr
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Keep later filters above the parsing projections of ``df``.
+
+    Spark pushes a filter below a projection by substituting the projected
+    expressions into it, which would re-run the whole parse inside the filter.
+    Passing each row through a one-element generator stops that: filters on
+    generated columns stay above it, so every parsed value is computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
