@@ -57,3 +57,14 @@ def test_sequence_plans_have_no_single_partition(spark, sf_small, name):
     plan = plan_text(getattr(logins, name)(spark, sf_small))
     assert "SinglePartition" not in plan
     assert "_bucket" in plan
+
+
+@pytest.mark.parametrize("name", ["ingest_behavior_csv", "ingest_access_log", "behavior_lines_rejects"])
+def test_line_filters_stay_above_the_parse(spark, sf_small, name):
+    from eventlens.plans import ingest
+    df = getattr(ingest, name)(spark, sf_small)
+    tree = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    filters = [i for i, line in enumerate(tree) if "Filter" in line and "reason" in line]
+    generate = [i for i, line in enumerate(tree) if "Generate" in line]
+    assert filters and generate
+    assert max(filters) < min(generate), "the reason filter was pushed below the parse"
