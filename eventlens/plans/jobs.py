@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import rules
-from eventlens.functions.reports import URL_LABEL, URL_VIEWS_LABEL, ranking_report
+from eventlens.functions.reports import URL_LABEL, URL_VIEWS_LABEL, alert_text, ranking_report
+from eventlens.operators.sequences import adjacent_pairs
 from eventlens.plans.behavior import rank_hot_items
 from eventlens.plans.logins import COLUMNS as LOGIN_COLUMNS
 from eventlens.plans.logins import failure_bursts
 from eventlens.plans.orders import COLUMNS as ORDER_COLUMNS
 from eventlens.plans.orders import create_outcomes
 from eventlens.plans.traffic import rank_hot_urls
-from eventlens.operators.sequences import adjacent_pairs
-from eventlens.functions.reports import alert_text
 from eventlens.session import fresh_dir
 from eventlens.sources import access_log, behavior_csv
 from eventlens.sources.sinks import route_outcomes, write_table
