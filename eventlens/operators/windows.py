@@ -86,17 +86,23 @@ def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide
 
 
 def sliding_top_n(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minutes", ts: str = "ts",
-                  count_name: str = "view_count", extra_group: Sequence[str] = ()) -> DataFrame:
+                  count_name: str = "view_count", extra_group: Sequence[str] = (),
+                  by_window_end: bool = True) -> DataFrame:
     """Top ``n`` keys per sliding window (and ``extra_group``): count descending, then key ascending.
 
-    The spread pane counts are shuffled once, by window end; the final count
-    and the ranking both run inside that partitioning, so no second exchange
-    is needed.  Parallelism is the number of windows.
+    With ``by_window_end`` the spread pane counts are shuffled once, by window
+    end, and the final count and the ranking both run inside that
+    partitioning; parallelism is then the number of windows.  Without it the
+    counts are partitioned by (window end, key), which uses every task however
+    few windows there are, and Spark's partial ``WindowGroupLimit`` cuts each
+    task's output to ``n`` rows per window before a second, small shuffle.
     """
     extra = list(extra_group)
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     spread = _spread(_pane_counts(df, [*extra, key], slide_us, ts, None), [*extra, key], size_us, slide_us)
-    counts = spread.repartition("_end").groupBy("_end", *extra, key).agg(F.sum("_n").alias(count_name))
+    if by_window_end:
+        spread = spread.repartition("_end")
+    counts = spread.groupBy("_end", *extra, key).agg(F.sum("_n").alias(count_name))
     order = Window.partitionBy(*extra, "_end").orderBy(F.col(count_name).desc(), F.col(key).asc())
     return (
         counts.withColumn("rank", F.row_number().over(order).cast("int"))

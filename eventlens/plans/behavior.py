@@ -34,9 +34,14 @@ def known_behaviors(spark: SparkSession, data_dir: str, columns, extra=None) ->
     return records(spark, data_dir, "behavior_events", columns, where=keep)
 
 
-def rank_hot_items(view_rows: DataFrame, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
-    """Top ``n`` items per sliding window over page-view rows (``item_id``, ``ts``)."""
-    return sliding_top_n(view_rows, "item_id", n, size, slide)
+def rank_hot_items(view_rows: DataFrame, size="1 hour", slide="5 minutes", n: int = 3,
+                   by_window_end: bool = True) -> DataFrame:
+    """Top ``n`` items per sliding window over page-view rows (``item_id``, ``ts``).
+
+    ``by_window_end=False`` partitions by (window end, item) instead, for data
+    with few windows and a large cluster (see ``sliding_top_n``).
+    """
+    return sliding_top_n(view_rows, "item_id", n, size, slide, by_window_end=by_window_end)
 
 
 def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +54,10 @@ def item_window_counts(spark: SparkSession, data_dir: str, size="1 hour", slide=
     return sliding_count(views(spark, data_dir, ["item_id", "ts"]), "item_id", size, slide)
 
 
-def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
+def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3,
+              by_window_end: bool = True) -> DataFrame:
     """The ``n`` most viewed items of every sliding window: ``(window_end, rank, item_id, view_count)``."""
-    return rank_hot_items(views(spark, data_dir, ["item_id", "ts"]), size, slide, n)
+    return rank_hot_items(views(spark, data_dir, ["item_id", "ts"]), size, slide, n, by_window_end)
 
 
 def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:

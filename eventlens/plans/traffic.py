@@ -14,9 +14,10 @@ from eventlens.operators.windows import sliding_count, sliding_top_n
 from eventlens.plans.ingest import requests
 
 
-def rank_hot_urls(rows: DataFrame, size="10 minutes", slide="5 seconds", n: int = 5) -> DataFrame:
+def rank_hot_urls(rows: DataFrame, size="10 minutes", slide="5 seconds", n: int = 5,
+                  by_window_end: bool = True) -> DataFrame:
     """Top ``n`` URLs per sliding window over request rows (``url``, ``ts``)."""
-    return sliding_top_n(rows, "url", n, size, slide)
+    return sliding_top_n(rows, "url", n, size, slide, by_window_end=by_window_end)
 
 
 def url_window_counts(spark: SparkSession, data_dir: str, size="10 minutes", slide="5 seconds") -> DataFrame:

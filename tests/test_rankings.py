@@ -46,3 +46,12 @@ def test_window_end_is_exclusive_and_start_inclusive(spark):
     counts = {int(epoch(r.window_end)) - BASE: r.view_count
               for r in sliding_count(df, "item_id", "1 hour", "5 minutes").collect()}
     assert counts[300] == 1 and counts[600] == 2 and counts[3600] == 2 and counts[3900] == 1
+
+
+def test_both_partitionings_rank_the_same(spark, sf_small):
+    from eventlens.operators.windows import sliding_top_n
+    from eventlens.plans.behavior import views
+    rows = views(spark, sf_small, ["item_id", "ts"])
+    by_end = sliding_top_n(rows, "item_id", 3, by_window_end=True)
+    by_key = sliding_top_n(rows, "item_id", 3, by_window_end=False)
+    assert sorted(by_end.collect()) == sorted(by_key.collect())
