@@ -111,7 +111,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = template_windows(rows(benchmark, item_col, item_text_col).distinct()).checkpoint()
     sizes = items.groupBy("id").agg(F.countDistinct("window").alias("windows")).withColumnRenamed("id", "item_id")
     found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items)).select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("new"))
-    pairs = found.join(items.select(F.col("id").alias("item_id"), "window", F.col("slots").alias("old")), "window")
+    pairs = found.join(items.select(F.col("id").alias("item_id"), "window", F.col("slots").alias("old")), "window").checkpoint()
     known = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))
     swaps = pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("swap")).where("swap.old != 0").distinct()
     rules = swaps.groupBy("doc_id", "item_id").agg(
