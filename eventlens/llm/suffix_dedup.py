@@ -62,7 +62,7 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return _pieces(block, hits_by_document(hits), cutter, count)
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
-        return _removed_spans(rows, length, count)
+        return _removed_spans(rows, cutter, count)
 
     def cut(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         return _cut(block, found)
@@ -70,7 +70,7 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hits = repeated_anchors(blocks.select("doc_id", "text").mapInPandas(anchors, ANCHOR_SCHEMA), count)
     by_block = blocks.groupBy("block")
     cuts = by_block.cogroup(hits.groupBy("block")).applyInPandas(pieces, PIECE_SCHEMA)
-    removed = cuts.groupBy("bucket").applyInPandas(spans, SPAN_SCHEMA)
+    removed = cuts.repartition(count, "bucket").groupBy("bucket").applyInPandas(spans, SPAN_SCHEMA)
     return original_id(by_block.cogroup(removed.groupBy("block")).applyInPandas(cut, RESULT_SCHEMA))
 
 
@@ -110,6 +110,18 @@ class _Cutter:
         keep = wanted[first]
         return first[keep], last[keep], route[first[keep]]
 
+    def has_partner(self, pieces: list[bytes]) -> np.ndarray:
+        """Whether another piece has the same routing hash; only such pieces can share a window."""
+        if not pieces:
+            return np.zeros(0, bool)
+        ends = np.cumsum([len(p) for p in pieces])
+        starts = np.concatenate([[0], ends[:-1]])
+        hashes = self.hasher.grams(self.hasher.prefixes(np.frombuffer(b"".join(pieces), np.uint8)), 12)
+        spans = np.column_stack([starts, np.minimum(ends - 11, len(hashes))]).ravel()
+        least = np.minimum.reduceat(np.append(hashes, np.uint64(0)), spans)[::2]
+        _, place, counts = np.unique(least, return_inverse=True, return_counts=True)
+        return counts[place] > 1
+
 
 def _pieces(block: pd.DataFrame, hits: dict[int, np.ndarray], cutter: _Cutter, count: int) -> pd.DataFrame:
     """The distinct pieces of a block with their smallest document; later copies are known to go."""
@@ -143,7 +155,7 @@ def _pieces(block: pd.DataFrame, hits: dict[int, np.ndarray], cutter: _Cutter, c
     return pd.DataFrame(rows, columns=["bucket", "texts", "sizes", "ids", "checks", "starts", "known"])
 
 
-def _removed_spans(rows: pd.DataFrame, length: int, count: int) -> pd.DataFrame:
+def _removed_spans(rows: pd.DataFrame, cutter: _Cutter, count: int) -> pd.DataFrame:
     """Spans to remove from the documents of a bucket's pieces."""
     known, texts, parts = [], [], []
     for row in rows.itertuples():
@@ -158,16 +170,18 @@ def _removed_spans(rows: pd.DataFrame, length: int, count: int) -> pd.DataFrame:
     distinct = np.array([place.setdefault(t, len(place)) for t in texts], np.int64)
     smallest = np.full(len(place), np.iinfo(np.int64).max)
     np.minimum.at(smallest, distinct, entries[0])
-    sharing = smallest_sharing(list(place), smallest, length)
+    pieces = list(place)
+    partners = np.flatnonzero(cutter.has_partner(pieces))
+    sharing = dict(zip(partners.tolist(), smallest_sharing([pieces[i] for i in partners], smallest[partners], cutter.length), strict=True))
+    sharing = {i: s for i, s in sharing.items() if (s < smallest[i]).any()}
     sizes = np.array([len(t) for t in texts], np.int64)
     later = entries[0] > smallest[distinct]
     found = [*known, np.stack([*entries[:, later], entries[2, later] + sizes[later]])]
-    shared = np.array([(s < r).any() for s, r in zip(sharing, smallest, strict=True)], bool)
-    for at in np.flatnonzero(~later & shared[distinct]) if len(shared) else []:
+    for at in np.flatnonzero(~later & np.isin(distinct, list(sharing))):
         doc_id, check, start = entries[:, at].tolist()
         gone = np.concatenate([[False], sharing[distinct[at]] < doc_id, [False]])
         edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2) + start
-        found.append(np.stack([np.full(len(edges), doc_id), np.full(len(edges), check), edges[:, 0], edges[:, 1] + length - 1]))
+        found.append(np.stack([np.full(len(edges), doc_id), np.full(len(edges), check), edges[:, 0], edges[:, 1] + cutter.length - 1]))
     ids, checks, starts, ends = np.concatenate(found, axis=1)
     order = np.lexsort((starts, ids))
     parts = by_bucket(ids[order] % count, ids[order], checks[order], starts[order], ends[order])
