@@ -131,9 +131,9 @@ def ball_links(prints: DataFrame, distance: int) -> DataFrame:
         pairs = pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= distance]
         return pd.DataFrame(pairs.view(np.int64), columns=["a", "b"])
 
-    grouped = prints.select(F.pmod(F.xxhash64("print"), F.lit(groups)).cast("int").alias("group"), "print").checkpoint()
+    grouped = prints.select(F.pmod(F.xxhash64("print"), F.lit(groups)).cast("int").alias("group"), "print").repartition(groups, "group")
     emitted = grouped.groupBy("group").applyInPandas(emit, "bucket int, group int, hashes binary")
-    hits = emitted.groupBy("bucket").applyInPandas(collide, "group int, hashes binary")
+    hits = emitted.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(collide, "group int, hashes binary")
     shared = grouped.groupBy("group").cogroup(hits.groupBy("group")).applyInPandas(resolve, "bucket int, variants binary, prints binary, close binary")
     return shared.groupBy("bucket").applyInPandas(link, "a long, b long")
 
