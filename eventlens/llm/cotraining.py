@@ -64,18 +64,26 @@ def metadata_view(values: tuple) -> np.ndarray:
     return found
 
 
+def _packed(values: list[float] | np.ndarray) -> bytes:
+    return np.asarray(values, np.float32).tobytes()
+
+
+def _unpacked(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.float32).reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.float32)
+
+
 def document_views(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = ("source", "lang", "n_chars")) -> DataFrame:
     """One small row per document: doc_id and the features of both views."""
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             others = zip(*(batch[c].astype(object).where(batch[c].notna(), None) for c in names), strict=True) if names else [()] * len(batch)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "content": map(text_view, batch.text), "about": [metadata_view(v) for v in others]})
+            yield pd.DataFrame({"doc_id": batch.doc_id, "content": [_packed(text_view(t)) for t in batch.text], "about": [_packed(metadata_view(v)) for v in others]})
 
     names = [f"about_{i}" for i in range(len(metadata))]
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *(F.col(c).alias(n) for c, n in zip(metadata, names, strict=True)))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(views, f"doc_id {kind}, content array<float>, about array<float>")
+    return rows.mapInPandas(views, f"doc_id {kind}, content binary, about binary")
 
 
 def train_quality(views: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = 20_000, rounds: int = 4) -> QualityModel:
@@ -92,7 +100,7 @@ def train_quality(views: DataFrame, labels: DataFrame, label_col: str = "quality
     known = sample.label.notna().to_numpy()
     label = sample.label.to_numpy(float)
     held = known & (sample.draw.to_numpy() % 4 == 0)
-    rows = [np.stack(sample[c]).astype(float) if len(sample) else np.zeros((0, 1)) for c in ("content", "about")]
+    rows = [_unpacked(sample[c]) for c in ("content", "about")]
     if min(len(np.unique(label[known & ~held])), len(np.unique(label[held]))) < 2:
         blank = [(np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1] + 1)) for x in rows]
         return QualityModel(blank, np.array([0.0, 0.0, 35.0]))
@@ -116,7 +124,7 @@ def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.25
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = model.score([np.stack(batch[c]) for c in ("content", "about")]) if len(batch) else np.zeros(0)
+            scores = model.score([_unpacked(batch[c]) for c in ("content", "about")]) if len(batch) else np.zeros(0)
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": scores, "kept": scores >= threshold})
 
     return views.mapInPandas(score, T.StructType([views.schema["doc_id"], T.StructField("score", T.DoubleType()), T.StructField("kept", T.BooleanType())]))
