@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_pairs, cotraining, decontamination, passage_dedup, simhash_dedup, suffix_dedup, toxicity
+from eventlens.llm import byte_pairs, cotraining, decontamination, language_id, likelihood_filter, page_text, passage_dedup, simhash_dedup, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,26 @@ def cotrained_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, also with changed numbers, names or units."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; a quarter of the documents is held out of the training."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train_languages(docs.where(_remainder(4) != 2))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def likelihood_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base measures of every document and whether it is kept, judged against documents labelled as good."""
+    docs = _table(spark, data_dir, "documents")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    share = min(1.0, 20_000 / max(1, good.count()))
+    trusted = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * share))
+    return likelihood_filter.filter_documents(docs, likelihood_filter.likelihood_ratios(docs, trusted))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages")
+    return page_text.extract_pages(pages, page_text.train_pages(pages))
