@@ -1,170 +1,163 @@
 """Burrows-Wheeler transform and common prefixes of many strings, built column by column in files.
 
 Round k inserts the suffix of length k of every string, one symbol per string. Each round reads the
-files of the previous round once from start to end and writes new ones, so memory holds only one
-chunk of the files and one entry per string.
+file of the previous round from start to end and writes a new one, so memory holds only one chunk of the
+file and a few numbers per string.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
+from typing import BinaryIO
 
 import numpy as np
 
-FIELDS = {"symbol": np.uint16, "lcp": np.uint16, "owner": np.uint32, "start": np.uint16}
-END = 0  # symbol before the first byte of a string; byte b is symbol b + 1
+# A sorted suffix is one 64-bit record: its place in the joined strings (32 bits), the length of the prefix
+# it shares with the suffix before it (16 bits) and the symbol in front of it (16 bits).
+END = 0  # in front of a string's first byte; byte b is symbol b + 1
+SYMBOLS = 257
+LCP = np.uint64(0xFFFF << 16)
+NONE = 0xFFFF
 
 
-class _Columns:
-    """One generation of the sorted suffixes: a file for each field."""
+def _records(places: np.ndarray, lcp: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return (places.astype(np.uint64) << np.uint64(32)) | (lcp.astype(np.uint64) << np.uint64(16)) | symbols.astype(np.uint64)
 
-    def __init__(self, folder: str, name: str) -> None:
-        self.files = {f: open(os.path.join(folder, f"{name}.{f}"), "w+b") for f in FIELDS}
-        self.size = 0
 
-    def restart(self) -> None:
-        for file in self.files.values():
-            file.seek(0)
+def _read(file: BinaryIO, count: int) -> np.ndarray:
+    return np.frombuffer(file.read(count * 8), np.uint64)
 
-    def clear(self) -> None:
-        for file in self.files.values():
-            file.seek(0)
-            file.truncate()
-        self.size = 0
 
-    def read(self, field: str, count: int) -> np.ndarray:
-        return np.frombuffer(self.files[field].read(count * np.dtype(FIELDS[field]).itemsize), FIELDS[field])
+def _parts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and common prefixes of records."""
+    halves = records.view(np.uint16)
+    return halves[0::4], halves[1::4]
 
-    def write(self, values: dict[str, np.ndarray]) -> None:
-        for field, file in self.files.items():
-            file.write(values[field].astype(FIELDS[field], copy=False).data)
-        self.size += len(values["symbol"])
 
-    def close(self) -> None:
-        for file in self.files.values():
-            file.close()
+def _next_ranks(file: BinaryIO, size: int, fresh: np.ndarray, strings: int, chunk: int, kind: type) -> tuple[np.ndarray, ...]:
+    """Where the suffixes one symbol longer than the fresh ones belong, from one pass over the file.
 
-
-def _next_places(old: _Columns, fresh: np.ndarray, strings: int, chunk: int) -> tuple[np.ndarray, ...]:
-    """Where the suffixes one symbol longer than the fresh ones belong, from one pass over the files.
-
-    Returns places and common prefixes of the new suffixes (by fresh entry), then places and common
+    Returns ranks and common prefixes of the new suffixes (by fresh entry), then ranks and common
     prefixes of the old suffixes that follow a new one.
     """
-    counts = np.zeros(257, np.int64)
-    low = np.full(257, 65535, np.int64)  # smallest common prefix since a symbol was last seen
-    seen_fresh = np.zeros(257, bool)
+    counts = np.zeros(SYMBOLS, np.int64)
+    low = np.full(SYMBOLS, NONE, np.int64)  # smallest common prefix since a symbol was last seen
+    seen_fresh = np.zeros(SYMBOLS, bool)
     found = []
-    old.restart()
-    for base in range(0, old.size, chunk):
-        symbols, lcp = old.read("symbol", chunk), old.read("lcp", chunk)
-        size = len(symbols)
-        is_fresh = np.zeros(size, bool)
-        is_fresh[fresh[np.searchsorted(fresh, base) : np.searchsorted(fresh, base + size)] - base] = True
+    file.seek(0)
+    for base in range(0, size, chunk):
+        symbols, lcp = _parts(_read(file, chunk))
+        count = len(symbols)
+        is_fresh = np.zeros(count, bool)
+        is_fresh[fresh[np.searchsorted(fresh, base) : np.searchsorted(fresh, base + count)] - base] = True
+        symbols = symbols.astype(kind)
         order = np.argsort(symbols, kind="stable")
-        ordered = symbols[order]
-        per = np.bincount(ordered, minlength=257)
+        per = np.bincount(symbols, minlength=SYMBOLS)
         begins = np.cumsum(per) - per
-        rank = np.arange(size) - begins[ordered] + counts[ordered]
-        first = np.zeros(size, bool)
-        first[begins[per > 0]] = True
-        before = np.concatenate([[0], order[:-1]])
-        after_fresh = np.where(first, seen_fresh[ordered], is_fresh[before])
-        wanted = np.flatnonzero((is_fresh[order] | after_fresh) & (ordered != END))
-        wanted = wanted[np.argsort(order[wanted])]
-        at, symbol = order[wanted], ordered[wanted]
-        begin = np.where(first[wanted], 0, before[wanted] + 1)
-        padded = np.append(lcp, np.uint16(65535))
-        least = np.minimum.reduceat(padded, np.column_stack([begin, at + 1]).ravel())[::2].astype(np.int64) if len(at) else at
-        least = np.where(first[wanted], np.minimum(least, low[symbol]), least)
-        least = np.where(rank[wanted] == 0, -1, least)  # no earlier suffix starts with this symbol
-        found.append((symbol, rank[wanted], least + 1, is_fresh[at]))
         present = np.flatnonzero(per)
+        first_at = begins[present]
+        ordered_fresh = is_fresh[order]
+        after = np.concatenate([[False], ordered_fresh[:-1]])
+        after[first_at] = seen_fresh[present]
+        wanted = np.flatnonzero(ordered_fresh | after)
+        wanted = wanted[wanted >= per[END]]
+        at = order[wanted]
+        symbol = symbols[at].astype(np.int64)
+        in_order = np.argsort(at)
+        wanted, at, symbol = wanted[in_order], at[in_order], symbol[in_order]
+        first = wanted == begins[symbol]
+        rank = wanted - begins[symbol] + counts[symbol]
+        begin = np.where(first, 0, order[wanted - 1] + 1)
+        padded = np.append(lcp, np.uint16(NONE))
+        least = np.minimum.reduceat(padded, np.column_stack([begin, at + 1]).ravel())[::2].astype(np.int64) if len(at) else at
+        least = np.where(first, np.minimum(least, low[symbol]), least)
+        least = np.where(rank == 0, -1, least)  # no earlier suffix starts with this symbol
+        found.append((symbol, rank, least + 1, is_fresh[at]))
         last = order[begins[present] + per[present] - 1]
-        tails = np.minimum.accumulate(padded[::-1])[::-1]
-        low = np.minimum(low, lcp.min())
-        low[present] = tails[last + 1]
         seen_fresh[present] = is_fresh[last]
+        if base + count < size:
+            low = np.minimum(low, lcp.min())
+            by_place = np.argsort(last)
+            tails = np.minimum.reduceat(padded, last[by_place] + 1).astype(np.int64)
+            low[present[by_place]] = np.minimum.accumulate(tails[::-1])[::-1]
         counts += per
     counts[END] = strings
     starts = np.cumsum(counts) - counts
     symbol, rank, lcp, new = (np.concatenate(x) for x in zip(*found, strict=True))
-    places = starts[symbol] + rank
-    return places[new], lcp[new], places[~new], lcp[~new]
+    ranks = starts[symbol] + rank
+    return ranks[new], lcp[new], ranks[~new], lcp[~new]
 
 
-def _insert(old: _Columns, new: _Columns, entries: dict[str, np.ndarray], places: np.ndarray, changed: np.ndarray, lcp: np.ndarray, chunk: int) -> None:
-    """Copy the old files to the new ones with the entries inserted at their places and changed prefixes set."""
-    old.restart()
-    new.clear()
-    total = old.size + len(places)
+def _insert(old: BinaryIO, new: BinaryIO, total: int, records: np.ndarray, ranks: np.ndarray, changed: np.ndarray, lcp: np.ndarray, chunk: int) -> None:
+    """Copy the old file to the new one with the records inserted at their ranks and changed prefixes set."""
+    old.seek(0)
+    new.seek(0)
     for base in range(0, total, chunk):
         size = min(chunk, total - base)
-        a, b = np.searchsorted(places, [base, base + size])
-        inserted = np.zeros(size, bool)
-        inserted[places[a:b] - base] = True
-        kept = ~inserted
-        values = {}
-        for field, kind in FIELDS.items():
-            values[field] = np.empty(size, kind)
-            values[field][inserted] = entries[field][a:b]
-            values[field][kept] = old.read(field, size - (b - a))
+        a, b = np.searchsorted(ranks, [base, base + size])
+        kept = np.ones(size, bool)
+        kept[ranks[a:b] - base] = False
+        values = np.empty(size, np.uint64)
+        values[ranks[a:b] - base] = records[a:b]
+        values[kept] = _read(old, size - (b - a))
         c, d = np.searchsorted(changed, [base, base + size])
-        values["lcp"][changed[c:d] - base] = lcp[c:d]
-        new.write(values)
+        at = changed[c:d] - base
+        values[at] = (values[at] & ~LCP) | (lcp[c:d].astype(np.uint64) << np.uint64(16))
+        new.write(values.data)
 
 
-def smallest_sharing(strings: list[bytes], ranks: np.ndarray, length: int, chunk: int = 1 << 20) -> list[np.ndarray]:
+def smallest_sharing(strings: list[bytes], ranks: np.ndarray, length: int, chunk: int = 1 << 19) -> list[np.ndarray]:
     """For each string and start, the smallest rank among strings that hold the same `length` bytes.
 
-    Strings must be shorter than 65,535 bytes. The result has one array per string, with an entry for
-    each start of a full window.
+    Strings must be shorter than 65,535 bytes and hold under 4 GB together. The result has one array per
+    string, with an entry for each start of a full window.
     """
     sizes = np.array([len(s) for s in strings], np.int64)
-    text = np.frombuffer(b"".join(strings), np.uint8)
-    begins = np.cumsum(sizes) - sizes
+    # A byte before each string keeps the places of their ends apart; it is never read as a symbol.
+    text = np.frombuffer(b"".join(b"\0" + s for s in strings), np.uint8)
+    ends = np.cumsum(sizes + 1)
+    begins = ends - sizes
     windows = np.maximum(0, sizes - length + 1)
     firsts = np.cumsum(windows) - windows
     smallest = np.repeat(ranks, windows)
+    is_begin = np.zeros(len(text) + 1, bool)
+    is_begin[begins] = True
 
-    def symbols(owner: np.ndarray, start: np.ndarray) -> np.ndarray:
-        at = begins[owner] + start - 1
-        return np.where(start > 0, text[np.maximum(at, 0)].astype(np.int64) + 1, END) if len(text) else np.zeros(len(owner), np.int64)
+    def symbols(places: np.ndarray) -> np.ndarray:
+        return np.where(is_begin[places], END, text[places - 1].astype(np.int64) + 1)
 
-    with tempfile.TemporaryDirectory() as folder:
-        old, new = _Columns(folder, "a"), _Columns(folder, "b")
-        owner = np.arange(len(strings))
-        start = sizes
-        symbol = symbols(owner, start)
-        old.write({"symbol": symbol, "lcp": np.zeros(len(owner)), "owner": owner, "start": start})
+    kind = np.uint16 if len(text) and text.max() == 255 else np.uint8  # one byte per symbol sorts faster
+    with tempfile.TemporaryFile() as old, tempfile.TemporaryFile() as new:
+        places, total = ends, len(strings)
+        symbol = symbols(places) if total else places
+        old.write(_records(places, np.zeros(total), symbol).data)
         fresh = np.flatnonzero(symbol != END)
-        owner, start = owner[fresh], start[fresh]
+        places = places[fresh]
         while len(fresh):
-            places, lcp, changed, changed_lcp = _next_places(old, fresh, len(strings), chunk)
-            order = np.argsort(places)
-            owner, start, places = owner[order], start[order] - 1, places[order]
-            symbol = symbols(owner, start)
-            entries = {"symbol": symbol, "lcp": lcp[order], "owner": owner, "start": start}
-            order = np.argsort(changed)
-            _insert(old, new, entries, places, changed[order], changed_lcp[order], chunk)
+            found, lcp, changed, changed_lcp = _next_ranks(old, total, fresh, len(strings), chunk, kind)
+            order = np.argsort(found)
+            found, places = found[order], places[order] - 1
+            symbol = symbols(places)
+            total += len(found)
+            order_changed = np.argsort(changed)
+            _insert(old, new, total, _records(places, lcp[order], symbol), found, changed[order_changed], changed_lcp[order_changed], chunk)
             old, new = new, old
             more = symbol != END
-            fresh, owner, start = places[more], owner[more], start[more]
-        old.restart()
+            fresh, places = found[more], places[more]
+        old.seek(0)
         held_at, held_rank = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for base in range(0, old.size, chunk):
-            lcp, owner, start = (old.read(f, chunk).astype(np.int64) for f in ("lcp", "owner", "start"))
+        for base in range(0, total, chunk):
+            records = _read(old, chunk)
+            place = (records >> np.uint64(32)).astype(np.int64)
+            owner = np.searchsorted(ends, place)
+            start = place - begins[owner]
             full = sizes[owner] - start >= length
-            joined = lcp >= length
             at, rank = np.where(full, firsts[owner] + start, -1), ranks[owner]
             at, rank = np.concatenate([held_at, at]), np.concatenate([held_rank, rank])
-            joined = np.concatenate([np.arange(len(held_at)) > 0, joined])
+            joined = np.concatenate([np.arange(len(held_at)) > 0, _parts(records)[1] >= length])
             joined[0] = False
             groups = np.flatnonzero(~joined)
             least = np.repeat(np.minimum.reduceat(rank, groups), np.diff(np.append(groups, len(rank))))
             smallest[at[at >= 0]] = least[at >= 0]
             held_at, held_rank = at[groups[-1] :], least[groups[-1] :]  # a group may go on in the next chunk
-        old.close()
-        new.close()
     return np.split(smallest, firsts[1:]) if len(strings) else []

@@ -33,7 +33,7 @@ from eventlens.llm.blocks import (
 )
 from eventlens.llm.collection_index import smallest_sharing
 
-PIECE_WINDOWS = 64
+PIECE_WINDOWS = 39  # as many as one smallest hash covers in a text without repeats
 PIECE_SCHEMA = "bucket int, texts binary, sizes binary, ids binary, checks binary, starts binary, known binary"
 SPAN_SCHEMA = "block int, ids binary, checks binary, starts binary, ends binary"
 RESULT_SCHEMA = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
