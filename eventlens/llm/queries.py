@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import byte_pairs, cotraining, decontamination, language_id, likelihood_filter, page_text, passage_dedup, simhash_dedup, suffix_dedup, toxicity
+from eventlens.session import shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    shared_dir(spark)  # the operators cut lineage with checkpoints
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
