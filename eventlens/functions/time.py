@@ -18,16 +18,6 @@ def event_time_from_epoch(seconds: Column) -> Column:
     return F.when(ok, F.timestamp_seconds(seconds))
 
 
-def to_micros(ts: Column) -> Column:
-    """Epoch microseconds of a timestamp."""
-    return F.unix_micros(ts)
-
-
-def from_micros(us: Column) -> Column:
-    """Timestamp from epoch microseconds."""
-    return F.timestamp_micros(us)
-
-
 def floor_time(ts: Column, unit: str) -> Column:
     """Start of the UTC second, minute, hour or day containing ``ts``."""
     step = MICROS[unit]
@@ -47,4 +37,5 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """``ts`` as a UTC wall-clock timestamp without time zone, for formatting."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

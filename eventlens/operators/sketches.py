@@ -62,18 +62,26 @@ def sliding_top_k(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minut
     of the block where it ends: at most ``W / B + 1`` merges per window
     instead of ``W``.  Memory per window is bounded by ``max_tracked``
     whatever the number of distinct keys.
+
+    A sketch lists only keys that stand out from its error.  Where these are
+    fewer than ``n``, pseudo-random keys of the window fill the ranks with an
+    estimate of 1: no key then has more rows than the error allows.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
     w = size_us // slide_us
     b = _block_size(w)
+    spares = [f"_spare{i}" for i in range(n + 2)]  # the key with the smallest hash, for several hashes
+    drawn = [F.min(F.when(F.col(key).isNotNull(), F.struct(F.xxhash64(key, F.lit(i)).alias("h"), F.col(key).alias("k")))).alias(s)
+             for i, s in enumerate(spares)]
+    merged = [F.min(s).alias(s) for s in spares]
     panes = (
         df.filter(F.col(ts).isNotNull())
         .select(key, F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).cast("bigint").alias("_pane"))
         .groupBy("_pane")
-        .agg(F.expr(f"approx_top_k_accumulate({key}, {max_tracked})").alias("_sketch"))
-        .select("_sketch", F.floor(F.col("_pane") / F.lit(b)).cast("bigint").alias("_blk"),
+        .agg(F.expr(f"approx_top_k_accumulate({key}, {max_tracked})").alias("_sketch"), *drawn)
+        .select("_sketch", *spares, F.floor(F.col("_pane") / F.lit(b)).cast("bigint").alias("_blk"),
                 F.pmod(F.col("_pane"), F.lit(b)).cast("int").alias("_off"))
     )
     # A pane at offset o belongs to the suffixes starting at 0..o (0 is the full block)
@@ -84,9 +92,9 @@ def sliding_top_k(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minut
                            lambda r: F.struct(F.lit("P").alias("kind"), r.alias("r")))
     prefixes = F.filter(prefixes, lambda p: p["r"] <= b - 1)
     pieces = (
-        panes.select("_blk", "_sketch", F.explode(F.concat(suffixes, prefixes)).alias("_piece"))
+        panes.select("_blk", "_sketch", *spares, F.explode(F.concat(suffixes, prefixes)).alias("_piece"))
         .groupBy("_blk", F.col("_piece.kind").alias("_kind"), F.col("_piece.r").alias("_r"))
-        .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"))
+        .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"), *merged)
     )
     start = F.col("_blk") * F.lit(b)
     # Window end (in panes) of every window each piece belongs to; a window covers [end - w, end).
@@ -97,14 +105,17 @@ def sliding_top_k(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minut
         .otherwise(F.array(start + F.col("_r")))
     )
     windows = (
-        pieces.select(F.explode(ends).alias("_end"), "_sketch")
+        pieces.select(F.explode(ends).alias("_end"), "_sketch", *spares)
         .groupBy("_end")
-        .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"))
+        .agg(F.expr(f"approx_top_k_combine(_sketch, {max_tracked})").alias("_sketch"), *merged)
     )
     # Ask for spare candidates, then order by estimate descending and key ascending.
     spare = max(4 * n, n + 16)
+    listed = F.expr(f"approx_top_k_estimate(_sketch, {spare})")
+    others = F.array_except(F.array_compact(F.array(*[F.col(s)["k"] for s in spares])), F.transform(listed, lambda t: t["item"]))
+    filled = F.concat(listed, F.transform(others, lambda k: F.struct(k.alias("item"), F.lit(1).cast("bigint").alias("count"))))
     ordered = F.slice(
-        F.array_sort(F.transform(F.expr(f"approx_top_k_estimate(_sketch, {spare})"),
+        F.array_sort(F.transform(filled,
                                  lambda t: F.struct((-t["count"]).alias("neg"), t["item"].alias("item"),
                                                     t["count"].alias("count")))),
         1, n,

@@ -15,6 +15,8 @@ from eventlens.functions.time import floor_time, utc_day
 from eventlens.operators import sketches
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_count, sliding_top_n
+from eventlens.session import fresh_dir
+from eventlens.sources.sinks import store, store_checked
 from eventlens.sources.tables import read_table, records
 
 ALL_COLUMNS = ["seq", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -204,18 +206,13 @@ def user_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour table with replayed copies removed: one row per ``seq``."""
-    return records(spark, data_dir, "behavior_events", ALL_COLUMNS)
+    """Write the behaviour table with replayed copies removed, one row per ``seq``, and return it."""
+    return store(records(spark, data_dir, "behavior_events", ALL_COLUMNS), fresh_dir(spark, "behavior_events"))
 
 
 def validate_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct behaviour records, each marked ``valid`` or ``rejected``."""
+    """Write distinct behaviour records to a ``valid`` and a ``rejected`` folder; returns both, marked by status."""
     ok = (F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull()
           & rules.one_of("behavior", rules.BEHAVIORS))
-    return records(spark, data_dir, "behavior_events", ALL_COLUMNS).withColumn(
-        "status", F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")))
-
-
-def raw_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour table as delivered, copies included."""
-    return read_table(spark, data_dir, "behavior_events")
+    rows = records(spark, data_dir, "behavior_events", ALL_COLUMNS)
+    return store_checked(rows, ok, fresh_dir(spark, "validated_behavior_events"))

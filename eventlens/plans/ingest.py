@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import fresh_dir
 from eventlens.sources import access_log, behavior_csv
+from eventlens.sources.sinks import store, write_table
 from eventlens.sources.tables import read_table
 
 
@@ -19,9 +21,11 @@ def access_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log_lines")
 
 
-def ingest_behavior_csv(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
-    """Typed behaviour rows, one per valid CSV line (malformed lines dropped unless ``on_error='fail'``)."""
-    return behavior_csv.ingest_behavior_csv(behavior_lines(spark, data_dir), on_error=on_error)
+def ingest_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed behaviour rows, one per valid CSV line; malformed lines go to a quarantine table."""
+    parsed = store(behavior_csv.parse_behavior_lines(behavior_lines(spark, data_dir)), fresh_dir(spark, "parsed_behavior"))
+    write_table(behavior_csv.rejected_rows(parsed), fresh_dir(spark, "rejected_behavior_lines"))
+    return behavior_csv.valid_rows(parsed).select("line_id", *behavior_csv.TYPED_COLUMNS)
 
 
 def behavior_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +33,11 @@ def behavior_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior_csv.rejected_rows(behavior_csv.parse_behavior_lines(behavior_lines(spark, data_dir)))
 
 
-def ingest_access_log(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
-    """Typed requests in UTC, one per valid access-log line (malformed lines dropped unless ``on_error='fail'``)."""
-    return access_log.ingest_access_log(access_log_lines(spark, data_dir), on_error=on_error)
+def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed requests in UTC, one per valid access-log line; malformed lines go to a quarantine table."""
+    parsed = store(access_log.parse_access_log(access_log_lines(spark, data_dir)), fresh_dir(spark, "parsed_access_log"))
+    write_table(access_log.rejected_rows(parsed), fresh_dir(spark, "rejected_access_log_lines"))
+    return access_log.valid_rows(parsed).select("line_id", *access_log.TYPED_COLUMNS)
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

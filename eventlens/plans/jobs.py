@@ -23,7 +23,7 @@ from eventlens.plans.orders import create_outcomes
 from eventlens.plans.traffic import rank_hot_urls
 from eventlens.session import fresh_dir
 from eventlens.sources import access_log, behavior_csv
-from eventlens.sources.sinks import route_outcomes, write_table
+from eventlens.sources.sinks import store, write_table
 from eventlens.sources.tables import LINES_SCHEMA, LOGIN_SCHEMA, ORDER_SCHEMA, distinct_records, table_path
 from eventlens.sources.text import scan_text
 
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def run_hot_items_job(spark: SparkSession, lines_path: str, output_dir: str, size="1 hour", slide="5 minutes",
                       n: int = 3, fmt: str = "parquet") -> DataFrame:
     """Behaviour CSV lines to ``ranking``, ``reports`` and ``rejects`` tables under ``output_dir``."""
-    parsed = behavior_csv.parse_behavior_lines(read_lines(spark, lines_path, fmt))
+    parsed = store(behavior_csv.parse_behavior_lines(read_lines(spark, lines_path, fmt)), f"{output_dir}/parsed")
     write_table(behavior_csv.rejected_rows(parsed), f"{output_dir}/rejects")
     views = behavior_csv.valid_rows(parsed).filter(rules.is_view("behavior")).select("item_id", "ts")
     write_table(rank_hot_items(views, size, slide, n), f"{output_dir}/ranking")
@@ -50,7 +50,7 @@ def run_hot_items_job(spark: SparkSession, lines_path: str, output_dir: str, siz
 def run_hot_urls_job(spark: SparkSession, lines_path: str, output_dir: str, size="10 minutes", slide="5 seconds",
                      n: int = 5, fmt: str = "parquet") -> DataFrame:
     """Access-log lines to ``ranking``, ``reports`` and ``rejects`` tables under ``output_dir``."""
-    parsed = access_log.parse_access_log(read_lines(spark, lines_path, fmt))
+    parsed = store(access_log.parse_access_log(read_lines(spark, lines_path, fmt)), f"{output_dir}/parsed")
     write_table(access_log.rejected_rows(parsed), f"{output_dir}/rejects")
     rows = access_log.valid_rows(parsed).select("url", "ts")
     write_table(rank_hot_urls(rows, size, slide, n), f"{output_dir}/ranking")
@@ -96,8 +96,7 @@ def run_order_outcomes_job(spark: SparkSession, events_path: str, output_dir: st
     outcomes = create_outcomes(events, within).select(
         "order_id", "create_seq", "create_ts",
         F.when(F.col("matched"), F.lit("success")).otherwise(F.lit("timeout")).alias("outcome"))
-    route_outcomes(outcomes, f"{output_dir}/outcomes")
-    return spark.read.parquet(f"{output_dir}/outcomes").select("order_id", "create_seq", "create_ts", "outcome")
+    return store(outcomes, f"{output_dir}/outcomes", partition_by=["outcome"])
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

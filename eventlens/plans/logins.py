@@ -10,6 +10,8 @@ from eventlens.functions.reports import alert_text
 from eventlens.functions.time import floor_time, utc_day
 from eventlens.operators.lateness import behind_newest
 from eventlens.operators.sequences import adjacent_pairs, bursts
+from eventlens.session import fresh_dir
+from eventlens.sources.sinks import store_checked
 from eventlens.sources.tables import records
 
 COLUMNS = ["seq", "user_id", "ip", "event_type", "ts"]
@@ -104,10 +106,9 @@ def ip_login_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct login records, each marked ``valid`` or ``rejected``."""
+    """Write distinct login records to a ``valid`` and a ``rejected`` folder; returns both, marked by status."""
     ok = F.col("user_id").isNotNull() & F.col("ts").isNotNull() & rules.one_of("event_type", rules.LOGIN_TYPES)
-    return records(spark, data_dir, "login_events", COLUMNS).withColumn(
-        "status", F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")))
+    return store_checked(records(spark, data_dir, "login_events", COLUMNS), ok, fresh_dir(spark, "validated_login_events"))
 
 
 def late_login_events(spark: SparkSession, data_dir: str) -> DataFrame:

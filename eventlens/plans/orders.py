@@ -18,6 +18,7 @@ from eventlens.operators.sequences import first_follower, within_bound
 from eventlens.operators.windows import duration_micros
 from eventlens.session import fresh_dir
 from eventlens.sources import status_table
+from eventlens.sources.sinks import store_checked
 from eventlens.sources.tables import read_table, records
 
 COLUMNS = ["seq", "order_id", "event_type", "ts"]
@@ -152,10 +153,9 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct order records, each marked ``valid`` or ``rejected``."""
+    """Write distinct order records to a ``valid`` and a ``rejected`` folder; returns both, marked by status."""
     ok = F.col("order_id").isNotNull() & F.col("ts").isNotNull() & rules.one_of("event_type", rules.ORDER_TYPES)
-    return records(spark, data_dir, "order_events", COLUMNS).withColumn(
-        "status", F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")))
+    return store_checked(records(spark, data_dir, "order_events", COLUMNS), ok, fresh_dir(spark, "validated_order_events"))
 
 
 def late_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,16 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir``.  Only a local-mode session may run
     without it; there a folder under the system temp directory is set once.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     import tempfile
 
-    path = tempfile.mkdtemp(prefix="eventlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

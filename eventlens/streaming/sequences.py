@@ -28,20 +28,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventlens.operators.windows import duration_micros
 from eventlens.session import ship_library
 
+# State is stored per bucket, so a stream must keep its number of buckets for as long as it keeps its checkpoint.
+STATE_BUCKETS = 256
 STATE_SCHEMA = T.StructType([T.StructField("doc", T.StringType())])
 
 # Per-key step: (key value, key state, watermark in micros) -> (output rows, pending times, keep state).
 Step = Callable[[object, dict, int], tuple[list[tuple], list[int], bool]]
 
 
-def _micros(series: pd.Series, zone: str) -> list[int]:
-    """Epoch micros of a timestamp column; naive values are in the session time zone."""
-    values = pd.to_datetime(series)
-    if values.dt.tz is None:
-        values = values.dt.tz_localize(zone)
-    return [int(v.value // 1000) for v in values]
-
-
 def _as_ts(us: int) -> pd.Timestamp:
     return pd.Timestamp(us * 1000, unit="ns", tz="UTC")
 
@@ -55,12 +49,9 @@ def _ready(kd: dict, wm_us: int) -> list[list]:
 
 
 def _detector(events: DataFrame, key: str, columns: list[str], delay: str, step: Step,
-              schema: T.StructType, buckets: int | None) -> DataFrame:
+              schema: T.StructType, buckets: int) -> DataFrame:
     """Run ``step`` for every key with state grouped in hash buckets of ``key``."""
-    spark = events.sparkSession
-    ship_library(spark)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    buckets = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ship_library(events.sparkSession)
     names = schema.fieldNames()
 
     def run(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState):
@@ -70,7 +61,7 @@ def _detector(events: DataFrame, key: str, columns: list[str], delay: str, step:
         for pdf in pdfs:
             if pdf.empty:
                 continue
-            ts = _micros(pdf["ts"], zone)
+            ts = pdf["_us"].tolist()
             keys = pdf[key].tolist()
             seq = pdf["seq"].astype("int64").tolist()
             rest = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
@@ -101,7 +92,7 @@ def _detector(events: DataFrame, key: str, columns: list[str], delay: str, step:
         events.filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["seq"])
-        .select(key, "seq", *columns, "ts", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket"))
+        .select(key, "seq", *columns, "ts", F.unix_micros("ts").alias("_us"), F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket"))
         .groupBy("_bucket")
         .applyInPandasWithState(run, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
@@ -116,7 +107,7 @@ BURST_SCHEMA = T.StructType([
 
 
 def login_bursts_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail",
-                        buckets: int | None = None) -> DataFrame:
+                        buckets: int = STATE_BUCKETS) -> DataFrame:
     """Streaming failure bursts per user: the first failure of each group flushed by one timer.
 
     Same rows as the batch burst detector for every event not dropped as late.
@@ -151,7 +142,7 @@ PAIR_SCHEMA = T.StructType([
 
 
 def consecutive_login_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail",
-                             buckets: int | None = None) -> DataFrame:
+                             buckets: int = STATE_BUCKETS) -> DataFrame:
     """Streaming alerts for a failed login right after another less than ``within`` earlier, in event-time order."""
     d_us = duration_micros(within)
 
@@ -180,7 +171,7 @@ OUTCOME_SCHEMA = T.StructType([
 
 
 def order_outcomes_stream(events: DataFrame, within="15 seconds", delay="30 seconds", create: str = "create",
-                          pay: str = "pay", buckets: int | None = None) -> DataFrame:
+                          pay: str = "pay", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Streaming order outcomes: each create succeeds on a pay less than ``within`` later, else times out.
 
     A timeout is emitted once the watermark passes the create's deadline,

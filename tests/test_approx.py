@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_time, utc_day
+from eventlens.operators.sketches import sliding_top_k
 from eventlens.operators.windows import sliding_count
 from eventlens.plans import behavior, orders, traffic
 from eventlens.plans.ingest import requests
@@ -98,3 +99,18 @@ def test_payment_latency_quantiles(spark, sf_mid):
     rows = orders.payment_latency_quantiles_approx(spark, sf_mid).collect()
     assert {r.hour_start: r.paid for r in rows} == {k: len(v) for k, v in values.items()}
     _check_quantiles(values, {r.hour_start: (r.p50, r.p95) for r in rows}, (0.5, 0.95))
+
+
+def test_every_rank_is_filled_when_no_key_stands_out(spark):
+    """400,000 made-up views spread evenly over 100,000 items, then the same with one frequent item."""
+    even = spark.range(400_000).selectExpr("id % 100000 as item_id", "timestamp_seconds(1000) as ts")
+    hot = even.union(spark.range(8_000).selectExpr("7L as item_id", "timestamp_seconds(1000) as ts"))
+    for rows, total in ((even, 400_000), (hot, 408_000)):
+        windows = {}
+        for r in sliding_top_k(rows, "item_id", 3).collect():
+            windows.setdefault(r.window_end, []).append(r)
+        assert len(windows) == 12
+        for ranked in windows.values():
+            assert sorted(r.rank for r in ranked) == [1, 2, 3]
+            assert len({r.item_id for r in ranked}) == 3
+            assert all(abs(r.est_count - (8_004 if r.item_id == 7 and total > 400_000 else 4)) <= 0.01 * total for r in ranked)
