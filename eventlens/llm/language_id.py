@@ -50,6 +50,7 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     shares = rows.groupBy("lang").count().select("lang", ((1 << 20) * F.least(F.lit(1.0), max_rows / F.col("count"))).alias("share"))
     sample = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
+    sample = sample.select("lang", "text").distinct()  # copies of a text are drawn together, so count them once
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
         hasher = SubstringHasher()
@@ -57,7 +58,7 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         used = counts > (1 if len(texts) > 20 else 0)
         return pd.DataFrame({"lang": texts.lang.iloc[:1], "grams": [grams[used].tobytes()], "rates": [(counts[used] / len(texts)).tobytes()]})
 
-    found = sample.select("lang", "text").groupBy("lang").applyInPandas(count, "lang string, grams binary, rates binary").toPandas().sort_values("lang")
+    found = sample.groupBy("lang").applyInPandas(count, "lang string, grams binary, rates binary").toPandas().sort_values("lang")
     languages = found.lang.tolist()
     slots = np.zeros((-(-max(1, len(languages)) // 8), 1 << SLOT_BITS), np.uint8)
     if languages:

@@ -167,7 +167,8 @@ def train_pages(pages: DataFrame, html_col: str = "html", max_pages: int = 1_000
     """
     rows = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     share = min(1.0, max_pages / max(1, rows.count()))
-    sample = [page_blocks(r.html) for r in rows.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int((1 << 20) * share)).toLocalIterator()]
+    drawn = rows.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int((1 << 20) * share)).distinct()
+    sample = [page_blocks(r.html) for r in drawn.orderBy(F.xxhash64("html")).toLocalIterator()]
     model = PageModel()
     model.weights[[0, 2]] = -4.0, 4.0
     sequences = []
