@@ -216,3 +216,15 @@ def validate_behavior_events(spark: SparkSession, data_dir: str) -> DataFrame:
           & rules.one_of("behavior", rules.BEHAVIORS))
     rows = records(spark, data_dir, "behavior_events", ALL_COLUMNS)
     return store_checked(rows, ok, fresh_dir(spark, "validated_behavior_events"))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, separated by half an hour without activity, with counts per behaviour."""
+    active = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    rows = records(spark, data_dir, "behavior_events", ["user_id", "behavior", "ts"], where=active)
+    gap = "1799 seconds 999999 microseconds"  # Spark still joins events that are exactly a gap apart
+    kinds = {"pv": "views", "cart": "carts", "fav": "favs", "buy": "buys"}
+    return rows.groupBy("user_id", F.session_window("ts", gap).alias("visit")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
+        *[F.count_if(rules.is_value("behavior", kind)).alias(name) for kind, name in kinds.items()],
+    ).drop("visit")
