@@ -59,10 +59,16 @@ def test_sequence_plans_have_no_single_partition(spark, sf_small, name):
     assert "_bucket" in plan
 
 
-@pytest.mark.parametrize("name", ["ingest_behavior_csv", "ingest_access_log", "behavior_lines_rejects"])
+@pytest.mark.parametrize("name", ["behavior_csv", "access_log", "behavior_lines_rejects"])
 def test_line_filters_stay_above_the_parse(spark, sf_small, name):
     from eventlens.plans import ingest
-    df = getattr(ingest, name)(spark, sf_small)
+    from eventlens.sources import access_log, behavior_csv
+
+    df = {
+        "behavior_csv": lambda: behavior_csv.ingest_behavior_csv(ingest.behavior_lines(spark, sf_small), on_error="drop"),
+        "access_log": lambda: access_log.ingest_access_log(ingest.access_log_lines(spark, sf_small), on_error="drop"),
+        "behavior_lines_rejects": lambda: ingest.behavior_lines_rejects(spark, sf_small),
+    }[name]()
     tree = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
     filters = [i for i, line in enumerate(tree) if "Filter" in line and "reason" in line]
     generate = [i for i, line in enumerate(tree) if "Generate" in line]
