@@ -111,16 +111,38 @@ class _Cutter:
         return first[keep], last[keep], route[first[keep]]
 
     def has_partner(self, pieces: list[bytes]) -> np.ndarray:
-        """Whether another piece has the same routing hash; only such pieces can share a window."""
+        """Whether another piece has the same text around its routing gram; only such pieces can share a window.
+
+        A shared window holds the gram in both pieces. A quarter of the gram's possible places in the
+        window fixes how far the window reaches at least before and after it, and that text must agree.
+        """
         if not pieces:
             return np.zeros(0, bool)
-        ends = np.cumsum([len(p) for p in pieces])
-        starts = np.concatenate([[0], ends[:-1]])
-        hashes = self.hasher.grams(self.hasher.prefixes(np.frombuffer(b"".join(pieces), np.uint8)), 12)
+        sizes = np.array([len(p) for p in pieces])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        sums = self.hasher.prefixes(np.frombuffer(b"".join(pieces), np.uint8))
+        hashes = self.hasher.grams(sums, 12)
         spans = np.column_stack([starts, np.minimum(ends - 11, len(hashes))]).ravel()
         least = np.minimum.reduceat(np.append(hashes, np.uint64(0)), spans)[::2]
-        _, place, counts = np.unique(least, return_inverse=True, return_counts=True)
-        return counts[place] > 1
+        at = np.flatnonzero(hashes == np.repeat(least, sizes)[: len(hashes)])
+        owner = np.searchsorted(ends, at, "right")
+        places = self.length - 11
+        around, owners = [], []
+        for quarter in range(4):
+            begin, end = at - places * quarter // 4, at + self.length + 1 - places * (quarter + 1) // 4
+            inside = (begin >= starts[owner]) & (end <= ends[owner])
+            around.append(self.hasher.spans(sums, begin[inside], end[inside]))
+            owners.append(owner[inside])
+        around, owner = np.concatenate(around), np.concatenate(owners)
+        order = np.lexsort((owner, around))
+        around, owner = around[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[True], around[1:] != around[:-1]]))[: len(around)]
+        last = np.append(first[1:], len(around)) - 1
+        shared = np.repeat(owner[first] != owner[last], last - first + 1)
+        found = np.zeros(len(pieces), bool)
+        found[owner[shared]] = True
+        return found
 
 
 def _pieces(block: pd.DataFrame, hits: dict[int, np.ndarray], cutter: _Cutter, count: int) -> pd.DataFrame:
