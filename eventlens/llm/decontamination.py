@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also with other numbers, names and units.
 
-Words become templates: numbers, names and units turn into typed placeholders. Windows of eight template
-words are joined by hash. An item is found where enough of its windows occur and each value that was
+Words become templates: numbers, names and units turn into typed placeholders. A capitalised word at the
+start of a sentence is tried both as a word and as a name. Windows of eight template words are joined by hash. An item is found where enough of its windows occur and each value that was
 replaced is replaced the same way everywhere.
 """
 
@@ -25,7 +25,10 @@ UNITS = frozenset("% percent mm cm m km in ft yd mi inch inches foot feet yard y
 #: Bits of a word's code: capitalised, ends a sentence, number, unit.
 CAPITAL, STOP, IS_NUMBER, IS_UNIT = 1, 2, 4, 8
 PLACEHOLDERS = np.array([1, 2, 3], np.uint64) << np.uint64(40)
-WINDOW_SCHEMA = "id long, place int, window long, slots array<long>"
+STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Words that are hashed together.
+GROUP = 1 << 17
+WINDOW_SCHEMA = "id long, place int, part long, window long, slots array<long>"
 
 
 class _Words(dict):
@@ -42,49 +45,85 @@ class _Words(dict):
         return code
 
 
-def _templates(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """The template word and the value at each place; the value is 0 where no placeholder stands."""
-    tokens = text.split()
-    codes = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+def _rolling(kinds: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of size template words."""
+    spread, found = mixed(kinds), np.zeros(max(0, len(kinds) - size + 1), np.uint64)
+    for k in range(size):
+        found *= STEP
+        found += spread[k : k + len(found)]
+    return mixed(found)
+
+
+def _counts(marks: np.ndarray, size: int) -> np.ndarray:
+    """How many places of every run of size places are marked."""
+    total = np.concatenate([[0], np.cumsum(marks)])
+    return total[size:] - total[:-size]
+
+
+def _windows(codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Template windows of texts that stand one after another: places, hashes, plain hashes, all values, size.
+
+    A capitalised word at the start of a sentence may be a name or not. Plain windows take it as it is; a
+    window with such a word comes a second time with a placeholder there.
+    """
     flags, codes = (codes & np.uint64(15)).astype(np.int64), codes >> np.uint64(4)
-    after = np.concatenate([[STOP], flags[:-1]])[: len(flags)]
+    ends, own = np.cumsum(lengths), np.repeat(lengths, lengths)
+    left = np.repeat(ends, lengths) - np.arange(len(codes))
+    after = np.where(left == own, STOP, np.roll(flags, 1))
     number = flags & IS_NUMBER > 0
     unit = (flags & IS_UNIT > 0) & (after & IS_NUMBER > 0)
-    name = (flags & CAPITAL > 0) & (after & STOP == 0)
-    kinds = np.select([number, unit, name], PLACEHOLDERS, codes)
-    return kinds, np.where(number | unit | name, codes, np.uint64(0))
-
-
-def _windows(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all template windows, 0 where fewer than half the words are literal, and the values."""
-    kinds, values = _templates(text, words)
-    size = min(WINDOW, len(kinds))
-    count = len(kinds) - size + 1 if size else 0
-    found, slots = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-    for k in range(size):
-        found = mixed(found ^ kinds[k : k + count]) + np.uint64(k)
-        slots += values[k : k + count] != 0
-    return np.where(slots * 2 <= size, found | np.uint64(1), np.uint64(0)), values
+    capital = flags & CAPITAL > 0
+    first = capital & (after & STOP > 0) & ~number & ~unit
+    for size in np.unique(np.minimum(own, WINDOW)).tolist():
+        fits = ((np.minimum(own, WINDOW) == size) & (left >= size))[: len(codes) - size + 1]
+        plain = None
+        for name in (capital & ~first, capital):
+            slot = number | unit | name
+            found = _rolling(np.select([number, unit, name], PLACEHOLDERS, codes), size)
+            keep = fits & (_counts(slot, size) * 2 <= size)
+            if plain is None:
+                plain = found
+            else:
+                keep &= _counts(first, size) > 0
+            places = np.flatnonzero(keep)
+            yield places, found[places], plain[places], np.where(slot, codes, np.uint64(0)).astype(np.int64), size
+
+
+def _coded(batch: pd.DataFrame, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ids, word codes and lengths of the rows, some hundred thousand words at a time."""
+    ids, parts, total = [], [], 0
+    for number, text in zip(batch.id, batch.text, strict=True):
+        tokens = text.split()
+        ids.append(number)
+        parts.append(np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens)))
+        total += len(tokens)
+        if total > GROUP:
+            yield np.array(ids), np.concatenate(parts), np.array([len(p) for p in parts])
+            ids, parts, total = [], [], 0
+    if total:
+        yield np.array(ids), np.concatenate(parts), np.array([len(p) for p in parts])
 
 
 def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of (id, text) rows: id, place, window and the values in its slots.
+    """Template windows of (id, text) rows: id, place, part, window and the values in its slots.
 
-    wanted is a bit for each window hash modulo FILTER_BITS; other windows are left out.
+    part is the same for all windows of a place. wanted is a bit for each window hash modulo FILTER_BITS;
+    other windows are left out.
     """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _Words()
         for batch in batches:
-            parts = []
-            for number, text in zip(batch.id, batch.text, strict=True):
-                found, values = _windows(text, words)
-                keep = found != 0
-                if wanted is not None:
-                    at = found % np.uint64(FILTER_BITS)
-                    keep &= wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-                parts += [(number, p, int(found[p : p + 1].view(np.int64)[0]), values[p : p + WINDOW].astype(np.int64)) for p in np.flatnonzero(keep).tolist()]
-            yield pd.DataFrame(parts, columns=["id", "place", "window", "slots"])
+            for ids, codes, lengths in _coded(batch, words):
+                starts = np.cumsum(lengths) - lengths
+                for places, found, plain, values, size in _windows(codes, lengths):
+                    if wanted is not None:
+                        at = found % np.uint64(FILTER_BITS)
+                        keep = wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+                        places, found, plain = places[keep], found[keep], plain[keep]
+                    text = np.searchsorted(starts, places, "right") - 1
+                    slots = pd.Series([values[p : p + size] for p in places.tolist()], dtype=object)
+                    yield pd.DataFrame({"id": ids[text], "place": (places - starts[text]).astype(np.int32), "part": plain.view(np.int64), "window": found.view(np.int64), "slots": slots})
 
     return rows.mapInPandas(windows, WINDOW_SCHEMA)
 
@@ -109,10 +148,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     rows = lambda frame, number, text: frame.select(F.col(number).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null and id is not null")
     items = template_windows(rows(benchmark, item_col, item_text_col).distinct()).checkpoint()
-    sizes = items.groupBy("id").agg(F.countDistinct("window").alias("windows")).withColumnRenamed("id", "item_id")
+    sizes = items.groupBy("id").agg(F.countDistinct("part").alias("windows")).withColumnRenamed("id", "item_id")
     found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items)).select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("new"))
-    pairs = found.join(items.select(F.col("id").alias("item_id"), "window", F.col("slots").alias("old")), "window").checkpoint()
-    known = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))
+    pairs = found.join(items.select(F.col("id").alias("item_id"), "part", "window", F.col("slots").alias("old")), "window").checkpoint()
+    known = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("part").alias("found"))
     swaps = pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("swap")).where("swap.old != 0").distinct()
     rules = swaps.groupBy("doc_id", "item_id").agg(
         F.count("*").alias("swaps"), F.countDistinct("swap.old").alias("values"), F.min(F.expr("swap.old = swap.new")).alias("same"), F.countDistinct(F.when(F.expr("swap.old = swap.new"), F.col("swap.old"))).alias("kept")

@@ -108,6 +108,19 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    """Pairs of document and item number, with same_values, for made-up texts."""
+    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = decontamination.contaminated(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    return sorted((r.doc_id, r.item_id, r.same_values) for r in found)
+
+
+def test_names_at_sentence_starts_can_change(spark):
+    item = "Tom has 5 red apples. Ann has 3 green apples. Tom gives Ann 2 apples. How many apples has Tom now?"
+    changed = item.replace("Tom", "Mary").replace("Ann", "Sue").replace("5", "17")
+    assert leaks(spark, [item, changed, f"He said: {changed} And so on."], [item]) == [(0, 0, True), (1, 0, False), (2, 0, False)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=a>Home</a><a href=b>More</a></nav>
 <div class="ad">Buy this thing now.</div><%s><h1>A &amp; B</h1><p>The first <b>long</b> line of the story %d,<br>with a break.<p>The second
 line of it, which says much more.</p></%s><section class="comments"><p>I liked this one a lot, thanks.</p></section>
