@@ -1,14 +1,17 @@
 """Find benchmark items in documents, also with other numbers, names and units.
 
 Words become templates: numbers, names and units turn into typed placeholders. A capitalised word at the
-start of a sentence is tried both as a word and as a name. Windows of eight template words are joined by hash. An item is found where enough of its windows occur and each value that was
-replaced is replaced the same way everywhere.
+start of a sentence is tried both as a word and as a name. Windows of eight template words are joined by
+hash. An item is found where enough of its windows occur together and each value that was replaced is
+replaced the same way throughout that occurrence.
 """
 
 from __future__ import annotations
 
+import collections
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,21 @@ PLACEHOLDERS = np.array([1, 2, 3], np.uint64) << np.uint64(40)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Words that are hashed together.
 GROUP = 1 << 17
+#: Marks the value of a word that starts a sentence.
+START = 1 << 60
 WINDOW_SCHEMA = "id long, place int, part long, window long, slots array<long>"
 
 
+class Hit(NamedTuple):
+    """An item's window at a place of a document, with the values in the slots of both."""
+
+    place: int
+    at: int
+    part: int
+    old: list[int]
+    new: list[int]
+
+
 class _Words(dict):
     """Codes of words: a hash of the word without case and outer punctuation, with four flag bits."""
 
@@ -74,6 +89,7 @@ def _windows(codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarra
     unit = (flags & IS_UNIT > 0) & (after & IS_NUMBER > 0)
     capital = flags & CAPITAL > 0
     first = capital & (after & STOP > 0) & ~number & ~unit
+    values = codes | first * np.uint64(START)
     for size in np.unique(np.minimum(own, WINDOW)).tolist():
         fits = ((np.minimum(own, WINDOW) == size) & (left >= size))[: len(codes) - size + 1]
         plain = None
@@ -86,7 +102,7 @@ def _windows(codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarra
             else:
                 keep &= _counts(first, size) > 0
             places = np.flatnonzero(keep)
-            yield places, found[places], plain[places], np.where(slot, codes, np.uint64(0)).astype(np.int64), size
+            yield places, found[places], plain[places], np.where(slot, values, np.uint64(0)).astype(np.int64), size
 
 
 def _coded(batch: pd.DataFrame, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -138,26 +154,77 @@ def _wanted_bits(windows: DataFrame) -> np.ndarray:
     return found
 
 
+def _judged(hits: list[Hit], windows: int, share: float) -> tuple[float, bool] | None:
+    """The share of an item's windows in one occurrence and whether all values are the same, if it counts.
+
+    Names inside sentences, numbers and units must be replaced the same way everywhere. A word at the start
+    of a sentence may be no name: a window where it disagrees is left out.
+    """
+    rules, loose = collections.defaultdict(set), collections.defaultdict(collections.Counter)
+    for hit in hits:
+        for old, new in zip(hit.old, hit.new, strict=True):
+            if (old | new) & START:
+                loose[old & ~START][new & ~START] += 1
+            elif old:
+                rules[old].add(new)
+    if any(len(new) > 1 for new in rules.values()) and not all(old in new for old, new in rules.items()):
+        return None
+    allowed = {old: {new.most_common(1)[0][0]} for old, new in loose.items()} | rules
+    fits = lambda hit: all(not old or new & ~START in allowed[old & ~START] for old, new in zip(hit.old, hit.new, strict=True))
+    hits = [hit for hit in hits if fits(hit)]
+    found = len({hit.part for hit in hits}) / windows
+    same = all(old & ~START == new & ~START for hit in hits for old, new in zip(hit.old, hit.new, strict=True))
+    return (found, same) if found >= share else None
+
+
+def _occurrences(hits: list[Hit], reach: int) -> Iterator[list[list[Hit]]]:
+    """Ways to group the hits of an item in a document by occurrence, the strictest first.
+
+    Word for word, with up to `reach` words more or less in between, and in parts all over the document.
+    """
+    shifts = collections.defaultdict(list)
+    for hit in hits:
+        shifts[hit.at - hit.place].append(hit)
+    yield list(shifts.values())
+    near = []
+    for shift in shifts:
+        places, group = {}, []
+        for other in sorted(range(shift - reach, shift + reach + 1), key=lambda other: abs(other - shift)):
+            group += [hit for hit in shifts.get(other, []) if places.setdefault(hit.place, other) == other]
+        near.append(group)
+    yield near
+    yield [hits]
+
+
+def _verdicts(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for row in batch.itertuples():
+            hits = [Hit(p, a, w, o.tolist(), n.tolist()) for p, a, w, o, n in zip(row.place, row.at, row.part, row.old, row.new, strict=True)]
+            for groups in _occurrences(hits, max(WINDOW, row.windows // 2)):
+                passed = [found for group in groups if (found := _judged(group, row.windows, share))]
+                if passed:
+                    rows.append((row.doc_id, row.item_id, max(found for found, _ in passed), any(same for _, same in passed)))
+                    break
+        yield pd.DataFrame(rows, columns=["doc_id", "item_id", "share", "same_values"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", share: float = 0.5) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id, share, same_values.
 
-    An item counts as found if at least `share` of its template windows stand in the document and every
-    replaced value is replaced consistently; same_values tells an exact copy from a changed one. Items
-    shorter than eight words are one window. Items without a window that is at least half literal words
-    match nothing. Null texts match nothing; repeated rows give one result; empty tables give an empty one.
+    An item counts as found if at least `share` of its template windows stand in one occurrence, where every
+    replaced value is replaced consistently; other occurrences may have other values. same_values tells that
+    one is an exact copy. Items shorter than eight words are one window. Items without a window that is at
+    least half literal words match nothing. Null texts match nothing; repeated rows give one result; empty
+    tables give an empty one.
     """
     rows = lambda frame, number, text: frame.select(F.col(number).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null and id is not null")
     items = template_windows(rows(benchmark, item_col, item_text_col).distinct()).checkpoint()
     sizes = items.groupBy("id").agg(F.countDistinct("part").alias("windows")).withColumnRenamed("id", "item_id")
-    found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items)).select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("new"))
-    pairs = found.join(items.select(F.col("id").alias("item_id"), "part", "window", F.col("slots").alias("old")), "window").checkpoint()
-    known = pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("part").alias("found"))
-    swaps = pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("swap")).where("swap.old != 0").distinct()
-    rules = swaps.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("swaps"), F.countDistinct("swap.old").alias("values"), F.min(F.expr("swap.old = swap.new")).alias("same"), F.countDistinct(F.when(F.expr("swap.old = swap.new"), F.col("swap.old"))).alias("kept")
-    )
-    joined = known.join(sizes, "item_id").join(rules, ["doc_id", "item_id"], "left")
-    consistent = F.col("swaps").isNull() | (F.col("swaps") == F.col("values")) | (F.col("kept") == F.col("values"))
-    return joined.where((F.col("found") >= share * F.col("windows")) & consistent).select(
-        "doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), F.coalesce("same", F.lit(True)).alias("same_values")
+    found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items)).select(F.col("id").alias("doc_id"), "window", F.col("place").alias("at"), F.col("slots").alias("new"))
+    pairs = found.join(items.select(F.col("id").alias("item_id"), "place", "part", "window", F.col("slots").alias("old")), "window")
+    hits = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("place", "at", "part", "old", "new")).alias("hits"))
+    enough = hits.join(sizes, "item_id").where(F.size(F.array_distinct("hits.part")) >= share * F.col("windows"))
+    return enough.select("doc_id", "item_id", "windows", "hits.place", "hits.at", "hits.part", "hits.old", "hits.new").mapInPandas(
+        lambda batches: _verdicts(batches, share), "doc_id long, item_id long, share double, same_values boolean"
     )

@@ -121,6 +121,14 @@ def test_names_at_sentence_starts_can_change(spark):
     assert leaks(spark, [item, changed, f"He said: {changed} And so on."], [item]) == [(0, 0, True), (1, 0, False), (2, 0, False)]
 
 
+def test_each_occurrence_has_its_own_values(spark):
+    sheet = " ".join(ITEM.replace("5", n).replace("John", name) for n, name in [("17", "Mary"), ("30", "Bob")])
+    again = "and so then Ann has 3 red apples and so then Bob has 4 red apples and so then Cid has 5 red apples"
+    other = again.replace("Ann", "Eve").replace("Bob", "Dan").replace("Cid", "Kim").replace("3", "8").replace("4", "9")
+    longer = ITEM.replace("John", "Mary").replace("gives Sue", "gives little old Sue")
+    assert leaks(spark, [sheet, other, f"{sheet} {ITEM}", f"{longer} {sheet}"], [ITEM, again]) == [(0, 0, False), (1, 1, False), (2, 0, True), (3, 0, False)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=a>Home</a><a href=b>More</a></nav>
 <div class="ad">Buy this thing now.</div><%s><h1>A &amp; B</h1><p>The first <b>long</b> line of the story %d,<br>with a break.<p>The second
 line of it, which says much more.</p></%s><section class="comments"><p>I liked this one a lot, thanks.</p></section>
