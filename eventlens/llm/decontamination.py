@@ -3,7 +3,8 @@
 Words become templates: numbers, names and units turn into typed placeholders. A capitalised word at the
 start of a sentence is tried both as a word and as a name. Windows of eight template words are joined by
 hash. An item is found where enough of its windows occur together and each value that was replaced is
-replaced the same way throughout that occurrence.
+replaced the same way throughout that occurrence. Windows that are mostly placeholders are joined by their
+own words instead.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.blocks import mixed
@@ -31,9 +32,11 @@ PLACEHOLDERS = np.array([1, 2, 3], np.uint64) << np.uint64(40)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Words that are hashed together.
 GROUP = 1 << 17
+#: Kinds of windows.
+PLAIN, NAMED, EXACT = 0, 1, 2
 #: Marks the value of a word that starts a sentence.
 START = 1 << 60
-WINDOW_SCHEMA = "id long, place int, part long, window long, slots array<long>"
+WINDOW_SCHEMA = "id long, place int, kind int, window long, slots array<long>"
 
 
 class Hit(NamedTuple):
@@ -42,6 +45,7 @@ class Hit(NamedTuple):
     place: int
     at: int
     part: int
+    template: bool
     old: list[int]
     new: list[int]
 
@@ -60,12 +64,12 @@ class _Words(dict):
         return code
 
 
-def _rolling(kinds: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of size template words."""
-    spread, found = mixed(kinds), np.zeros(max(0, len(kinds) - size + 1), np.uint64)
+def _hashes(kinds: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the size template words from each place on."""
+    spread, found = mixed(kinds), np.zeros(len(places), np.uint64)
     for k in range(size):
         found *= STEP
-        found += spread[k : k + len(found)]
+        found += spread[places + k]
     return mixed(found)
 
 
@@ -75,11 +79,12 @@ def _counts(marks: np.ndarray, size: int) -> np.ndarray:
     return total[size:] - total[:-size]
 
 
-def _windows(codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Template windows of texts that stand one after another: places, hashes, plain hashes, all values, size.
+def _windows(codes: np.ndarray, lengths: np.ndarray, sizes: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Windows of texts that stand one after another: kind, places, hashes, all values, size.
 
-    A capitalised word at the start of a sentence may be a name or not. Plain windows take it as it is; a
-    window with such a word comes a second time with a placeholder there.
+    A capitalised word at the start of a sentence may be a name or not. PLAIN windows take it as it is, NAMED
+    ones have a placeholder there. Where more than half the words could be placeholders, an EXACT window
+    holds the words themselves. Without sizes, windows have WINDOW words or all words of a shorter text.
     """
     flags, codes = (codes & np.uint64(15)).astype(np.int64), codes >> np.uint64(4)
     ends, own = np.cumsum(lengths), np.repeat(lengths, lengths)
@@ -90,19 +95,15 @@ def _windows(codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarra
     capital = flags & CAPITAL > 0
     first = capital & (after & STOP > 0) & ~number & ~unit
     values = codes | first * np.uint64(START)
-    for size in np.unique(np.minimum(own, WINDOW)).tolist():
-        fits = ((np.minimum(own, WINDOW) == size) & (left >= size))[: len(codes) - size + 1]
-        plain = None
-        for name in (capital & ~first, capital):
-            slot = number | unit | name
-            found = _rolling(np.select([number, unit, name], PLACEHOLDERS, codes), size)
-            keep = fits & (_counts(slot, size) * 2 <= size)
-            if plain is None:
-                plain = found
-            else:
-                keep &= _counts(first, size) > 0
-            places = np.flatnonzero(keep)
-            yield places, found[places], plain[places], np.where(slot, values, np.uint64(0)).astype(np.int64), size
+    slots = [number | unit | capital & ~first, number | unit | capital, np.zeros(len(codes), bool)]
+    kinds = [np.select([number & slot, unit & slot, slot], PLACEHOLDERS, codes) for slot in slots]
+    for size in np.unique(np.minimum(own, WINDOW)).tolist() if sizes is None else sizes:
+        places = np.flatnonzero((left >= size) & ((sizes is not None) | (np.minimum(own, WINDOW) == size)))
+        plain, named = (_counts(slot, size)[places] for slot in slots[:2])
+        chosen = [plain * 2 <= size, (named * 2 <= size) & (named > plain), named * 2 > size]
+        for kind in (PLAIN, NAMED, EXACT):
+            at = places[chosen[kind]]
+            yield kind, at, _hashes(kinds[kind], at, size), np.where(slots[kind], values, np.uint64(0)).astype(np.int64), size
 
 
 def _coded(batch: pd.DataFrame, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -120,11 +121,11 @@ def _coded(batch: pd.DataFrame, words: _Words) -> Iterator[tuple[np.ndarray, np.
         yield np.array(ids), np.concatenate(parts), np.array([len(p) for p in parts])
 
 
-def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of (id, text) rows: id, place, part, window and the values in its slots.
+def template_windows(rows: DataFrame, wanted: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Template windows of (id, text) rows: id, place, kind, window and the values in its slots.
 
-    part is the same for all windows of a place. wanted is a bit for each window hash modulo FILTER_BITS;
-    other windows are left out.
+    wanted is a bit for each window hash modulo FILTER_BITS; other windows are left out. sizes are the
+    lengths of the windows; without them, texts shorter than WINDOW words are one window.
     """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,14 +133,14 @@ def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataF
         for batch in batches:
             for ids, codes, lengths in _coded(batch, words):
                 starts = np.cumsum(lengths) - lengths
-                for places, found, plain, values, size in _windows(codes, lengths):
+                for kind, places, found, values, size in _windows(codes, lengths, sizes):
                     if wanted is not None:
                         at = found % np.uint64(FILTER_BITS)
                         keep = wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-                        places, found, plain = places[keep], found[keep], plain[keep]
+                        places, found = places[keep], found[keep]
                     text = np.searchsorted(starts, places, "right") - 1
                     slots = pd.Series([values[p : p + size] for p in places.tolist()], dtype=object)
-                    yield pd.DataFrame({"id": ids[text], "place": (places - starts[text]).astype(np.int32), "part": plain.view(np.int64), "window": found.view(np.int64), "slots": slots})
+                    yield pd.DataFrame({"id": ids[text], "place": (places - starts[text]).astype(np.int32), "kind": np.int32(kind), "window": found.view(np.int64), "slots": slots})
 
     return rows.mapInPandas(windows, WINDOW_SCHEMA)
 
@@ -154,7 +155,7 @@ def _wanted_bits(windows: DataFrame) -> np.ndarray:
     return found
 
 
-def _judged(hits: list[Hit], windows: int, share: float) -> tuple[float, bool] | None:
+def _judged(hits: list[Hit], windows: int, templates: int, share: float) -> tuple[float, bool] | None:
     """The share of an item's windows in one occurrence and whether all values are the same, if it counts.
 
     Names inside sentences, numbers and units must be replaced the same way everywhere. A word at the start
@@ -172,7 +173,7 @@ def _judged(hits: list[Hit], windows: int, share: float) -> tuple[float, bool] |
     allowed = {old: {new.most_common(1)[0][0]} for old, new in loose.items()} | rules
     fits = lambda hit: all(not old or new & ~START in allowed[old & ~START] for old, new in zip(hit.old, hit.new, strict=True))
     hits = [hit for hit in hits if fits(hit)]
-    found = len({hit.part for hit in hits}) / windows
+    found = max(len({hit.part for hit in hits}) / windows, len({hit.part for hit in hits if hit.template}) / max(1, templates))
     same = all(old & ~START == new & ~START for hit in hits for old, new in zip(hit.old, hit.new, strict=True))
     return (found, same) if found >= share else None
 
@@ -200,9 +201,9 @@ def _verdicts(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.Data
     for batch in batches:
         rows = []
         for row in batch.itertuples():
-            hits = [Hit(p, a, w, o.tolist(), n.tolist()) for p, a, w, o, n in zip(row.place, row.at, row.part, row.old, row.new, strict=True)]
+            hits = [Hit(p, a, w, t, o.tolist(), n.tolist()) for p, a, w, t, o, n in zip(row.place, row.at, row.part, row.template, row.old, row.new, strict=True)]
             for groups in _occurrences(hits, max(WINDOW, row.windows // 2)):
-                passed = [found for group in groups if (found := _judged(group, row.windows, share))]
+                passed = [found for group in groups if (found := _judged(group, row.windows, row.templates, share))]
                 if passed:
                     rows.append((row.doc_id, row.item_id, max(found for found, _ in passed), any(same for _, same in passed)))
                     break
@@ -212,19 +213,24 @@ def _verdicts(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.Data
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", share: float = 0.5) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id, share, same_values.
 
-    An item counts as found if at least `share` of its template windows stand in one occurrence, where every
-    replaced value is replaced consistently; other occurrences may have other values. same_values tells that
-    one is an exact copy. Items shorter than eight words are one window. Items without a window that is at
-    least half literal words match nothing. Null texts match nothing; repeated rows give one result; empty
-    tables give an empty one.
+    An item counts as found if at least `share` of its windows, or of those that are at least half literal
+    words, stand in one occurrence, where every replaced value is replaced consistently; other occurrences
+    may have other values. Windows with fewer literal words only match the same words. same_values tells that
+    one occurrence is an exact copy. Items shorter than eight words are one window and are found wherever
+    these words stand. Null texts match nothing; repeated rows give one result; empty tables give an empty one.
     """
     rows = lambda frame, number, text: frame.select(F.col(number).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null and id is not null")
-    items = template_windows(rows(benchmark, item_col, item_text_col).distinct()).checkpoint()
-    sizes = items.groupBy("id").agg(F.countDistinct("part").alias("windows")).withColumnRenamed("id", "item_id")
-    found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items)).select(F.col("id").alias("doc_id"), "window", F.col("place").alias("at"), F.col("slots").alias("new"))
-    pairs = found.join(items.select(F.col("id").alias("item_id"), "place", "part", "window", F.col("slots").alias("old")), "window")
-    hits = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("place", "at", "part", "old", "new")).alias("hits"))
-    enough = hits.join(sizes, "item_id").where(F.size(F.array_distinct("hits.part")) >= share * F.col("windows"))
-    return enough.select("doc_id", "item_id", "windows", "hits.place", "hits.at", "hits.part", "hits.old", "hits.new").mapInPandas(
+    place = Window.partitionBy("id", "place")  # all windows of a place are one part of the item
+    parts = template_windows(rows(benchmark, item_col, item_text_col).distinct())
+    items = parts.withColumns({"part": F.min_by("window", "kind").over(place), "template": F.min("kind").over(place) == PLAIN}).withColumnRenamed("id", "item_id").checkpoint()
+    counts = items.groupBy("item_id").agg(F.countDistinct("part").alias("windows"), F.countDistinct(F.when(F.col("template"), F.col("part"))).alias("templates"))
+    sizes = sorted(row[0] for row in items.select(F.size("slots")).distinct().collect())
+    found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items), sizes).select(F.col("id").alias("doc_id"), "window", F.col("place").alias("at"), F.col("slots").alias("new"))
+    pairs = found.join(items.withColumnRenamed("slots", "old"), "window")
+    fields = ["place", "at", "part", "template", "old", "new"]
+    hits = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct(fields)).alias("hits"))
+    seen = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda hit: hit.part)))
+    enough = (seen(F.col("hits")) >= share * F.col("windows")) | (seen(F.filter("hits", lambda hit: hit.template)) >= share * F.greatest("templates", F.lit(1)))
+    return hits.join(counts, "item_id").where(enough).select("doc_id", "item_id", "windows", "templates", *(f"hits.{name}" for name in fields)).mapInPandas(
         lambda batches: _verdicts(batches, share), "doc_id long, item_id long, share double, same_values boolean"
     )

@@ -129,6 +129,12 @@ def test_each_occurrence_has_its_own_values(spark):
     assert leaks(spark, [sheet, other, f"{sheet} {ITEM}", f"{longer} {sheet}"], [ITEM, again]) == [(0, 0, False), (1, 1, False), (2, 0, True), (3, 0, False)]
 
 
+def test_short_items_and_items_of_numbers(spark):
+    items = ["Who wrote the play Hamlet?", "Continue the sequence 2, 4, 8, 16, 32, 64, 128", "Paris"]
+    texts = [f"Here is one more question for all of you: {items[0]} Nobody knew.", f"And now {items[1]} and so on", "A long trip from Rome to Paris and back again by train", items[1].replace("16", "17").replace("4,", "5,")]
+    assert leaks(spark, texts, items) == [(0, 0, True), (1, 1, True), (2, 2, True)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=a>Home</a><a href=b>More</a></nav>
 <div class="ad">Buy this thing now.</div><%s><h1>A &amp; B</h1><p>The first <b>long</b> line of the story %d,<br>with a break.<p>The second
 line of it, which says much more.</p></%s><section class="comments"><p>I liked this one a lot, thanks.</p></section>
