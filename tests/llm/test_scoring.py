@@ -148,3 +148,13 @@ def test_main_text_of_pages(spark):
     want = "A & B\n\nThe first long line of the story {}, with a break.\n\nThe second line of it, which says much more."
     assert all(got[i].text == want.format(i) and got[i].n_chars == len(want.format(i)) for i in [*range(40), 53])
     assert got[50].text == got[51].text == ""
+
+
+def test_pages_without_head_end_tag_and_with_formulas():
+    texts = lambda html: [b.text for b in page_text.page_blocks(html)]
+    head = "<html><head><meta charset=utf-8><title>T</title><script>x</script><style>p{}</style>\n"
+    assert texts(head + "<p>One<p>Two") == texts(head + "</head><body><p>One<p>Two") == ["One", "Two"]
+    assert texts(head + "Bare <b>text</b>") == ["Bare text"]
+    assert texts(head + "<a href=x>Link</a>") == ["Link"]
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    assert texts(f"<p>So {formula} holds.</p>") == ["So a=2 holds."]
