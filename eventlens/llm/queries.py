@@ -85,11 +85,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likelihood_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base measures of every document and whether it is kept, judged against documents labelled as good."""
+    """Base measures of every document and whether it is kept, judged against all documents labelled as good."""
     docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    share = min(1.0, 20_000 / max(1, good.count()))
-    trusted = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * share))
+    trusted = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return likelihood_filter.filter_documents(docs, likelihood_filter.likelihood_ratios(docs, trusted))
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from eventlens.llm import cotraining, decontamination, language_id, likelihood_filter, page_text, toxicity
+from eventlens.llm import cotraining, decontamination, language_id, likelihood_filter, page_text, queries, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, label int"
 
@@ -90,6 +90,13 @@ def test_likelihood_filter_measures_equal_a_plain_count(spark, docs):
     assert sum(r.kept == good[r.doc_id] for r in judged) >= 0.98 * len(judged)
 
 
+def test_every_good_document_counts_for_the_likelihood(spark, tmp_path):
+    spark.range(50_000).selectExpr("id as doc_id", "concat('w', id % 25000, ' x', id % 25000) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(25_000).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = queries.likelihood_quality(spark, str(tmp_path)).selectExpr("min(score)", "max(score)").first()
+    assert tuple(scores) == (0, 0)  # good documents have the same words as all
+
+
 def test_no_python_on_the_likelihood_path(spark, docs):
     plan = likelihood_filter.filter_documents(docs, likelihood_filter.likelihood_ratios(docs, docs.limit(5).select("doc_id")))
     assert not re.search("Python|Pandas|Arrow", plan._jdf.queryExecution().executedPlan().toString()[:20000])
