@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_pairs, cotraining, decontamination, language_id, likelihood_filter, page_text, passage_dedup, simhash_dedup, suffix_dedup, toxicity
+from eventlens.llm import byte_pairs, cotraining, decontamination, filter_audit, language_id, likelihood_filter, page_text, passage_dedup, simhash_dedup, suffix_dedup, toxicity, url_rules
 from eventlens.session import shared_dir
 
 
@@ -95,3 +95,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, data_dir, "pages")
     return page_text.extract_pages(pages, page_text.train_pages(pages))
+
+
+#: Sites whose pages are wanted or not, by host and path.
+SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the site rules allow or block each page's URL, and which rule says so."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, for every order in which they can be applied."""
+    failures = filter_audit.text_failures(_table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(failures, _table(spark, data_dir, "labels"))
