@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -23,7 +24,7 @@ ROLES = "sua"
 ROLE_NAMES = {"u": "user", "a": "assistant"}
 AFTER = {"": "u", "s": "u", "u": "a", "a": "u"}  # the role that can always follow; a system turn can only open
 ENDING = {"": "", "a": "", "u": "I", "s": "II"}  # inserts that complete a conversation
-SEGMENT = 24
+SEGMENT = 6
 PIECE = 4096
 AUDIT_SCHEMA = "blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 
@@ -87,7 +88,9 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
             found.insert(0, "conv_id", batch.conv_id.to_numpy())
             yield found
 
-    return whole.mapInPandas(audit, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, gaps long, {AUDIT_SCHEMA}")
+    # Dealt out by number: the codes are small, so Spark would put the search of very many into one task.
+    tasks = turns.sparkSession.sparkContext.defaultParallelism
+    return whole.repartition(tasks, "conv_id").mapInPandas(audit, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, gaps long, {AUDIT_SCHEMA}")
 
 
 def audit_turns(turns: list[Turn]) -> tuple[int, int, int, int, int, str]:
@@ -104,9 +107,7 @@ def cheapest_edits(turns: list[Turn]) -> tuple[int, str]:
     time grows with their length and not with its square. A segment's edits end with one that uses up a
     turn, so none is the start of another and comparing them piece by piece compares the whole.
     """
-    segments = [turns[i : i + SEGMENT] for i in range(0, len(turns), SEGMENT)]
-    befores = [[""], *[list(AFTER)] * len(segments)]
-    found = [{(b, a): path for b in befores[i] for a in AFTER if (path := search(segment, b, a))} for i, segment in enumerate(segments)]
+    found = [_paths(tuple(turns[i : i + SEGMENT]), i == 0) for i in range(0, len(turns), SEGMENT)]
     left = [{role: INSERT * len(edits) for role, edits in ENDING.items()}]  # cheapest cost from a segment's start on
     for paths in reversed(found):
         costs: dict[str, int] = {}
@@ -123,7 +124,14 @@ def cheapest_edits(turns: list[Turn]) -> tuple[int, str]:
     return left[0][""], "".join(audit) + ENDING[role]
 
 
-def search(turns: list[Turn], before: str, after: str) -> tuple[int, str] | None:
+@lru_cache(maxsize=1 << 16)
+def _paths(turns: tuple[Turn, ...], first: bool) -> dict[tuple[str, str], tuple[int, str]]:
+    """The cheapest edits of a segment for each role before and after it; many conversations have equal segments."""
+    befores = [""] if first else list(AFTER)
+    return {(before, after): path for before in befores for after in AFTER if (path := search(turns, before, after))}
+
+
+def search(turns: tuple[Turn, ...], before: str, after: str) -> tuple[int, str] | None:
     """The cheapest edits that lead from the role before these turns to the role after them, if there are any."""
     if after == "" and before != "" or after == "s" and before != "s" and (before != "" or all(t.role != "s" or t.fault in (BLANK, DUPLICATE) for t in turns)):
         return None
@@ -141,7 +149,7 @@ def search(turns: list[Turn], before: str, after: str) -> tuple[int, str] | None
         bound += beyond
 
 
-def _descend(turns: list[Turn], place: int, role: str, goal: str, budget: int, least: list[int], failed: dict, edits: list[str]) -> int:
+def _descend(turns: tuple[Turn, ...], place: int, role: str, goal: str, budget: int, least: list[int], failed: dict, edits: list[str]) -> int:
     """Zero if the goal is in reach of the budget, with the edits last to first; else what it lacks at least."""
     if least[place] > budget:
         return least[place] - budget

@@ -38,8 +38,9 @@ def random_turns(count, rng):
 
 def test_edits_equal_trying_all(monkeypatch):
     rng = random.Random(5)
-    for segment in (24, 1, 2, 3):  # also with borders between segments everywhere
+    for segment in (6, 1, 2, 3):  # also with borders between segments everywhere
         monkeypatch.setattr(turn_repair, "SEGMENT", segment)
+        turn_repair._paths.cache_clear()
         for _ in range(150):
             turns = random_turns(rng.randrange(7), rng)
             assert cheapest_edits(turns) == brute_force(turns), turns
