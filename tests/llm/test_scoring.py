@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import cotraining, decontamination, language_id, likelihood_filter, page_text, queries, toxicity
 
@@ -90,6 +91,16 @@ def test_likelihood_filter_measures_equal_a_plain_count(spark, docs):
     assert sum(r.kept == good[r.doc_id] for r in judged) >= 0.98 * len(judged)
 
 
+def test_repeated_windows_are_told_apart_when_their_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(likelihood_filter, "_window_hash", lambda start, word: F.xxhash64(start, word) % 3 * (1 << 60))
+    rng = random.Random(8)
+    texts = [[rng.choice("abcdefgh") for _ in range(rng.randrange(60))] for _ in range(50)]
+    rows = spark.createDataFrame([(i, words) for i, words in enumerate(texts)], "id long, words array<string>")
+    for row in rows.select("id", likelihood_filter.repeated_window_words(F.col("words")).alias("found")).collect():
+        windows = list(zip(*[texts[row.id][k:] for k in range(3)]))
+        assert row.found == len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)})
+
+
 def test_every_good_document_counts_for_the_likelihood(spark, tmp_path):
     spark.range(50_000).selectExpr("id as doc_id", "concat('w', id % 25000, ' x', id % 25000) as text").write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(25_000).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
