@@ -6,7 +6,7 @@ then replayed copies are dropped, then the aggregate runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import rules
@@ -228,3 +228,17 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
         *[F.count_if(rules.is_value("behavior", kind)).alias(name) for kind, name in kinds.items()],
     ).drop("visit")
+
+
+def user_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users first seen on each UTC day, how many were active each number of days later."""
+    seen = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    days = read_table(spark, data_dir, "behavior_events").filter(seen).select("user_id", utc_day(F.col("ts")).alias("day"))
+    days = days.distinct().withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = days.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    # One row per pair of days by now, so the window per first day is small.
+    new = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("first_day"))
+    counted = active.withColumn("new_users", new)
+    return counted.select("first_day", "days_later", "new_users", "active_users",
+                          (F.col("active_users") / F.col("new_users")).alias("retention"))

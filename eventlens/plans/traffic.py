@@ -10,8 +10,12 @@ from eventlens.functions.time import floor_time, utc_day
 from eventlens.operators import sketches
 from eventlens.operators.lateness import behind_newest
 from eventlens.operators.ranking import top_n
+from eventlens.operators.sequences import adjacent_pairs
 from eventlens.operators.windows import sliding_count, sliding_top_n
-from eventlens.plans.ingest import requests
+from eventlens.plans.ingest import access_log_lines, requests
+from eventlens.session import fresh_dir
+from eventlens.sources import access_log
+from eventlens.sources.sinks import store, write_table
 
 
 def rank_hot_urls(rows: DataFrame, size="10 minutes", slide="5 seconds", n: int = 5,
@@ -70,6 +74,20 @@ def top_urls_daily(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     return top_n(per_url, "day", "requests", "url", n).select("day", "rank", "url", "requests", "clients")
 
 
+def next_urls(spark: SparkSession, data_dir: str, within="30 minutes", n: int = 5) -> DataFrame:
+    """The ``n`` URLs that clients most often request next after each URL, less than ``within`` later.
+
+    Malformed lines go to a quarantine table.
+    """
+    parsed = store(access_log.parse_access_log(access_log_lines(spark, data_dir)), fresh_dir(spark, "parsed_access_log"))
+    write_table(access_log.rejected_rows(parsed), fresh_dir(spark, "rejected_access_log_lines"))
+    rows = access_log.valid_rows(parsed).select("line_id", "ip", "url", "ts")
+    steps = adjacent_pairs(rows, "ip", F.lit(True), F.lit(True), within, carry=["url"], seq="line_id")
+    times = steps.groupBy(F.col("first_url").alias("url"), F.col("url").alias("next_url")).agg(
+        F.count(F.lit(1)).alias("times"))
+    return top_n(times, "url", "times", "next_url", n).select("url", "rank", "next_url", "times")
+
+
 def url_clients_daily_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct client addresses per URL and UTC day."""
     return (

@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files, one row per line, numbered within each file.
+    """Read text files, one row per line, numbered within each file; only a line feed ends a line."""
+    return number_lines(spark.read.text(path, lineSep="\n").select(*line_position(), "value"))
+
+
+def line_position(file_name: Column | None = None) -> list[Column]:
+    """The file and the input split that a line was read from, for ``number_lines``."""
+    name = F.col("_metadata.file_path") if file_name is None else file_name
+    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block")]
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Line records ``(line_id, file_name, line_no, value)`` from ``(file_name, _block, value)`` just read from files.
 
     ``line_id`` rises in file order within each input split; ``line_no`` is the
     1-based position of the line in its file.  Lines are counted per input
@@ -15,12 +26,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     one small row per split, gives each split's first line number, so no file
     is ever gathered into one task.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value"),
-    )
+    lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "_block", "value")
     splits = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"),
                                                       F.min("line_id").alias("_first_id"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

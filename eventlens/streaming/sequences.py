@@ -98,6 +98,31 @@ def _detector(events: DataFrame, key: str, columns: list[str], delay: str, step:
     )
 
 
+def _bursts(kd: dict, ready: list[list], wm_us: int, d_us: int, fail: str) -> tuple[list[tuple], list[int], bool]:
+    """Bursts whose timer has fired as (first failure, size, fire time), the pending timers, whether to keep the state."""
+    recent, opened = kd.get("recent", []), kd.setdefault("open", {})
+    for row in ready:
+        recent = [t for t in recent if t >= row[0] - d_us] + [row[0]]
+        if row[2] == fail:
+            opened.setdefault(str(min(recent) + d_us), [0, row])[0] += 1
+    fired = [(*opened.pop(fire), int(fire)) for fire in list(opened) if int(fire) <= wm_us]
+    kd["recent"] = [t for t in recent if t >= wm_us - d_us]
+    return [(row, size, fire) for size, row, fire in fired if size >= 2], [int(f) for f in opened], bool(opened or kd["recent"])
+
+
+def _failure_pairs(kd: dict, ready: list[list], wm_us: int, d_us: int, fail: str) -> tuple[list[tuple], bool]:
+    """Failures right after another one as (second, first), and whether the last event still matters."""
+    found, last = [], kd.pop("last", None)
+    for row in ready:
+        if last and last[2] == fail and row[2] == fail and row[0] - last[0] < d_us:
+            found.append((row, last))
+        last = row
+    keep = bool(last and last[0] + d_us > wm_us)
+    if keep:
+        kd["last"] = last
+    return found, keep
+
+
 BURST_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("ip", T.StringType()),
     T.StructField("event_type", T.StringType()), T.StructField("ts", T.TimestampType()),
@@ -115,20 +140,10 @@ def login_bursts_stream(events: DataFrame, within="2 seconds", delay="10 seconds
     d_us = duration_micros(within)
 
     def step(user, kd, wm_us):
-        recent = kd.setdefault("recent", [])
-        opened = kd.setdefault("open", {})
-        for ts, seq, event_type, ip in _ready(kd, wm_us):
-            recent = [t for t in recent if t >= ts - d_us] + [ts]
-            if event_type == fail:
-                burst = opened.setdefault(str(min(recent) + d_us), [0, [ts, seq, ip, event_type]])
-                burst[0] += 1
-        out = []
-        for fire in [f for f in opened if int(f) <= wm_us]:
-            size, (ts, seq, ip, event_type) = opened.pop(fire)
-            if size >= 2:
-                out.append((user, ip, event_type, _as_ts(ts), seq, size, _as_ts(int(fire))))
-        kd["recent"] = [t for t in recent if t >= wm_us - d_us]
-        return out, [int(f) for f in opened], bool(opened or kd["recent"])
+        found, pending, keep = _bursts(kd, _ready(kd, wm_us), wm_us, d_us, fail)
+        rows = [(user, ip, event_type, _as_ts(ts), seq, size, _as_ts(fire))
+                for (ts, seq, event_type, ip), size, fire in found]
+        return rows, pending, keep
 
     return _detector(events, "user_id", ["event_type", "ip"], delay, step, BURST_SCHEMA, buckets)
 
@@ -147,23 +162,41 @@ def consecutive_login_stream(events: DataFrame, within="2 seconds", delay="10 se
     d_us = duration_micros(within)
 
     def step(user, kd, wm_us):
-        out = []
-        last = kd.get("last")
-        for ts, seq, event_type, ip in _ready(kd, wm_us):
-            if last and last[2] == fail and event_type == fail and ts - last[0] < d_us:
-                alert = "+".join([str(user), ip or "", event_type])
-                out.append((user, ip, event_type, _as_ts(ts), seq, last[1], _as_ts(last[0]), alert))
-            last = [ts, seq, event_type]
-        keep = bool(last and last[0] + d_us > wm_us)
-        if keep:
-            kd["last"] = last
-        else:
-            kd.pop("last", None)
-        return out, [], keep
+        found, keep = _failure_pairs(kd, _ready(kd, wm_us), wm_us, d_us, fail)
+        rows = [(user, ip, event_type, _as_ts(ts), seq, first[1], _as_ts(first[0]), "+".join([str(user), ip or "", event_type]))
+                for (ts, seq, event_type, ip), first in found]
+        return rows, [], keep
 
     return _detector(events, "user_id", ["event_type", "ip"], delay, step, PAIR_SCHEMA, buckets)
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("alert_kind", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("ip", T.StringType()), T.StructField("event_type", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+])
+
+
+def login_alerts_stream(events: DataFrame, within="2 seconds", delay="10 seconds", fail: str = "fail",
+                        buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Both login detectors in one pass over the stream, one row per alert.
+
+    ``burst`` rows hold the first failure of a burst, ``consecutive`` rows the
+    second failure of a pair; a failure can give both.
+    """
+    d_us = duration_micros(within)
+
+    def step(user, kd, wm_us):
+        ready = _ready(kd, wm_us)
+        bursts, pending, keep_bursts = _bursts(kd, ready, wm_us, d_us, fail)
+        pairs, keep_pairs = _failure_pairs(kd, ready, wm_us, d_us, fail)
+        found = [("burst", b[0]) for b in bursts] + [("consecutive", p[0]) for p in pairs]
+        rows = [(kind, user, ip, event_type, _as_ts(ts), seq) for kind, (ts, seq, event_type, ip) in found]
+        return rows, pending, keep_bursts or keep_pairs
+
+    return _detector(events, "user_id", ["event_type", "ip"], delay, step, ALERT_SCHEMA, buckets)
+
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("create_seq", T.LongType()),
     T.StructField("create_ts", T.TimestampType()), T.StructField("outcome", T.StringType()),

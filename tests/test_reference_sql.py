@@ -8,7 +8,7 @@ from eventlens.plans import reference_sql
 from tests.oracle import assert_same
 
 PLAN_MODULES = ["eventlens.plans.behavior", "eventlens.plans.ingest", "eventlens.plans.traffic", "eventlens.plans.logins",
-                "eventlens.plans.orders", "eventlens.plans.quality", "eventlens.plans.jobs"]
+                "eventlens.plans.orders", "eventlens.plans.quality", "eventlens.plans.jobs", "eventlens.plans.purchases"]
 
 
 def find_query(name):
