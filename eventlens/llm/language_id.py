@@ -49,7 +49,8 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     shares = rows.groupBy("lang").count().select("lang", ((1 << 20) * F.least(F.lit(1.0), max_rows / F.col("count"))).alias("share"))
-    sample = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
+    # One row per language, as in the model itself; texts are drawn before anything is shuffled.
+    sample = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
     sample = sample.select("lang", "text").distinct()  # copies of a text are drawn together, so count them once
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
