@@ -8,6 +8,7 @@ themselves for the training; copies of them with those hints hidden teach the mo
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -35,42 +36,80 @@ OTHER_NAMES = re.compile(
 NUMBERS = 1 << 12
 
 
+#: Names of reader comments, which can be longer than what they comment on.
+READER_NAMES = re.compile(r"comment|respond|replies|disqus")
+WRAPPER_SHARE = 0.6
+
+
 @dataclass
 class Block:
-    """A block's text, the share of it inside links, its ancestors' tags and their hint (1 content, -1 other)."""
+    """A block's text, the share of it inside links, and what its ancestors say."""
 
     text: str
     linked: float
-    tags: tuple[str, ...]
+    tag: str  # the nearest ancestor that is no inline tag
+    tags: frozenset[str]  # all such ancestors
+    depth: int
+    hint: int  # of the nearest ancestor that has one: 1 content, -1 other
+    marked: bool = False  # content inside an article or main tag
+
+
+@dataclass
+class _Scope:
+    """An element that hints at what it holds, and the length of its text."""
+
+    parent: int
     hint: int
-    marked: bool  # inside an article or main tag
+    named: bool
+    length: int = 0
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page in order."""
+    """Collects the text blocks of a page in order. Blocks share what they say about ancestors."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int]] = []
+        self.scopes = [_Scope(0, 0, False)]
+        self.open: list[tuple[str, int]] = []  # tag and scope
+        self.counts: Counter[str] = Counter()
+        self.tags: frozenset[str] | None = frozenset()
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tags = tuple(tag for tag, _ in self.open)
-            hint = next((hint for _, hint in reversed(self.open) if hint), 0)
-            marked = hint == 1 and not CONTENT_TAGS.isdisjoint(tags)
-            self.blocks.append(Block(text, self.linked / len(text), tags, hint, marked))
+            if self.tags is None:
+                self.tags = frozenset(tag for tag in self.counts if tag not in INLINE)
+            scope = self.open[-1][1] if self.open else 0
+            self.scopes[scope].length += len(text)
+            tag = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "none")
+            self.blocks.append(Block(text, self.linked / len(text), tag, self.tags, len(self.open), scope))
         self.parts, self.linked = [], 0
 
+    def settle_hints(self) -> None:
+        """Give each block its hint. On a page that marks no content, a name on an element around most text says nothing."""
+        content = any(scope.hint == 1 and scope.length for scope in self.scopes)
+        for scope in reversed(self.scopes[1:]):
+            self.scopes[scope.parent].length += scope.length
+        for scope in self.scopes[1:]:
+            if scope.named and not content and scope.length > WRAPPER_SHARE * self.scopes[0].length:
+                scope.hint = self.scopes[scope.parent].hint
+        for block in self.blocks:
+            block.hint = self.scopes[block.hint].hint
+            block.marked = block.hint == 1 and not CONTENT_TAGS.isdisjoint(block.tags)
+
     def close_to(self, place: int) -> None:
         if any(tag not in INLINE for tag, _ in self.open[place:]):
             self.flush()
         for tag, _ in self.open[place:]:
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
+            self.counts[tag] -= 1
+            if not self.counts[tag]:
+                del self.counts[tag]
+                self.tags = None
         del self.open[place:]
 
     def end_head(self) -> None:
@@ -98,17 +137,24 @@ class _Blocks(HTMLParser):
                 if self.open[place][0] not in INLINE and self.open[place][0] != "p":
                     break
         names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag in OTHER_TAGS or OTHER_NAMES.search(names):
-            hint = -1
-        else:
-            hint = int(tag in CONTENT_TAGS or bool(names and CONTENT_NAMES.search(names)))
-        if tag in ("html", "body"):
-            hint = 0
-        self.open.append((tag, hint))
+        scope, hint = self.open[-1][1] if self.open else 0, 0
+        if tag in CONTENT_TAGS or tag in OTHER_TAGS:  # whatever their names are
+            hint = 1 if tag in CONTENT_TAGS else -1
+        elif tag not in ("html", "body"):
+            hint = -1 if OTHER_NAMES.search(names) else int(bool(names and CONTENT_NAMES.search(names)))
+        if hint:
+            self.scopes.append(_Scope(scope, hint, tag not in OTHER_TAGS and hint == -1 and not READER_NAMES.search(names)))
+            scope = len(self.scopes) - 1
+        self.open.append((tag, scope))
+        if not self.counts[tag]:
+            self.tags = None
+        self.counts[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
+        if tag not in self.counts:
+            return
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
                 self.close_to(place)
@@ -128,13 +174,13 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.feed(html or "")
     reader.close()
     reader.flush()
+    reader.settle_hints()
     return reader.blocks
 
 
 def _features(block: Block, previous: Block | None, hint: int) -> list[int]:
     """Feature numbers of a block when its ancestors suggest `hint`."""
     words = block.text.count(" ") + 1
-    tag = next((t for t in reversed(block.tags) if t not in INLINE), "none")
     structure = CONTENT_TAGS | OTHER_TAGS
     return [
         hint + 1,
@@ -142,8 +188,8 @@ def _features(block: Block, previous: Block | None, hint: int) -> list[int]:
         12 + min(4, int(block.linked * 4.99)),
         17 + (block.text[-1] in ".!?…\"'”»)"),
         19 + (block.text[0] in "©&|•") + 2 * ("©" in block.text),
-        23 + (previous is not None and block.tags == previous.tags),
-        *(64 + _number(t) for t in {tag, *(t for t in block.tags if t not in INLINE and t not in structure)}),
+        23 + (previous is not None and (block.tag, block.depth, block.tags) == (previous.tag, previous.depth, previous.tags)),
+        *(64 + _number(t) for t in {block.tag, *(block.tags - structure)}),
         32 + min(7, sum(c in ".,;:" for c in block.text) * 8 // words),
     ]
 
@@ -182,7 +228,11 @@ def train_pages(pages: DataFrame, html_col: str = "html", max_pages: int = 1_000
     rows = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     share = min(1.0, max_pages / max(1, rows.count()))
     drawn = rows.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int((1 << 20) * share)).distinct()
-    sample = [page_blocks(r.html) for r in drawn.orderBy(F.xxhash64("html")).toLocalIterator()]
+    return train_pages_from([page_blocks(r.html) for r in drawn.orderBy(F.xxhash64("html")).toLocalIterator()], steps)
+
+
+def train_pages_from(sample: list[list[Block]], steps: int = 60) -> PageModel:
+    """Fit on the blocks of pages whose article or main tags tell the content."""
     model = PageModel()
     model.weights[[0, 2]] = -4.0, 4.0
     sequences = []
