@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.blocks import mixed
 
 WINDOW = 8
+LINE_WORDS = 3
 FILTER_BITS = 1 << 23
 NUMBER = re.compile(r"[-+]?[$€£]?[-+]?\d[\d.,:/]*(?:e[-+]?\d+)?(%|[a-z°]{1,4})?")
 UNITS = frozenset("% percent mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres mg g kg t lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ton tons ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years cent cents dollar dollars euro euros usd eur gbp kmh mph hz w kw v a j n pa c f k".split())
@@ -217,7 +218,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     words, stand in one occurrence, where every replaced value is replaced consistently; other occurrences
     may have other values. Windows with fewer literal words only match the same words. same_values tells that
     one occurrence is an exact copy. Items shorter than eight words are one window and are found wherever
-    these words stand. Null texts match nothing; repeated rows give one result; empty tables give an empty one.
+    these words stand; those of up to three words only where they are a whole line. Null texts match nothing; repeated rows give one result; empty tables give an empty one.
     """
     rows = lambda frame, number, text: frame.select(F.col(number).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null and id is not null")
     place = Window.partitionBy("id", "place")  # all windows of a place are one part of the item
@@ -225,7 +226,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = parts.withColumns({"part": F.min_by("window", "kind").over(place), "template": F.min("kind").over(place) == PLAIN}).withColumnRenamed("id", "item_id").checkpoint()
     counts = items.groupBy("item_id").agg(F.countDistinct("part").alias("windows"), F.countDistinct(F.when(F.col("template"), F.col("part"))).alias("templates"))
     sizes = sorted(row[0] for row in items.select(F.size("slots")).distinct().collect())
-    found = template_windows(rows(docs, id_col, text_col), _wanted_bits(items), sizes).select(F.col("id").alias("doc_id"), "window", F.col("place").alias("at"), F.col("slots").alias("new"))
+    texts, wanted = rows(docs, id_col, text_col), _wanted_bits(items)
+    found = template_windows(texts, wanted, [size for size in sizes if size > LINE_WORDS])
+    if sizes and sizes[0] <= LINE_WORDS:
+        lines = texts.select("id", F.explode(F.split("text", "\n")).alias("text"))
+        short = F.regexp_count("text", F.lit(r"\S+")).between(1, LINE_WORDS)
+        found = found.union(template_windows(lines.where(short), wanted))
+    found = found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("at"), F.col("slots").alias("new"))
     pairs = found.join(items.withColumnRenamed("slots", "old"), "window")
     fields = ["place", "at", "part", "template", "old", "new"]
     hits = pairs.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct(fields)).alias("hits"))

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,7 +150,7 @@ def test_each_occurrence_has_its_own_values(spark):
 
 def test_short_items_and_items_of_numbers(spark):
     items = ["Who wrote the play Hamlet?", "Continue the sequence 2, 4, 8, 16, 32, 64, 128", "Paris"]
-    texts = [f"Here is one more question for all of you: {items[0]} Nobody knew.", f"And now {items[1]} and so on", "A long trip from Rome to Paris and back again by train", items[1].replace("16", "17").replace("4,", "5,")]
+    texts = [f"Here is one more question for all of you: {items[0]} Nobody knew.", f"And now {items[1]} and so on", "Name the capital of France.\r\n Paris \r\nRight.", items[1].replace("16", "17").replace("4,", "5,"), "A long trip from Rome to Paris and back again by train"]
     assert leaks(spark, texts, items) == [(0, 0, True), (1, 1, True), (2, 2, True)]
 
 
@@ -176,3 +177,22 @@ def test_pages_without_head_end_tag_and_with_formulas():
     assert texts(head + "<a href=x>Link</a>") == ["Link"]
     formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
     assert texts(f"<p>So {formula} holds.</p>") == ["So a=2 holds."]
+
+
+def test_names_of_wrappers_do_not_hide_an_article():
+    model = page_text.train_pages_from([page_text.page_blocks(PAGE % ("article", i, "article")) for i in range(60)])
+    story = "<p>The first long line of the story, with a comma.</p><p>The second line of it, which says much more.</p>"
+    want = "The first long line of the story, with a comma.\n\nThe second line of it, which says much more."
+    menu, comments = "<nav><a href=a>Home</a></nav>", "<div class='comments'><p>I liked this one a lot, thanks.</p></div>"
+    for start, end in [("<main class='with-sidebar'>", "</main>"), ("<article class='post social-news'>", "</article>"), ("<div class='nav-open'>", "</div>"), ("<div class='x'>", "</div>")]:
+        assert page_text.main_text(f"<body>{start}{story}{end}</body>", model) == want, start
+        assert page_text.main_text(f"<body>{menu}{start}{story}{end}{comments}</body>", model).startswith(want), start
+    assert "liked" not in page_text.main_text(f"<body>{menu}<main class='with-sidebar'>{story}</main>{comments}</body>", model)
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    html = "".join(f"<div class='a{i % 7}'>Line {i} of the page" for i in range(60_000))
+    start = time.perf_counter()
+    blocks = page_text.page_blocks(html + "</x>" * 60_000)
+    assert len(blocks) == 60_000 and blocks[0].tags is blocks[-1].tags
+    assert time.perf_counter() - start < 30
