@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import byte_pairs, cotraining, decontamination, filter_audit, language_id, likelihood_filter, page_text, passage_dedup, simhash_dedup, suffix_dedup, toxicity, url_rules
-from eventlens.session import shared_dir
+from eventlens.session import shared_dir, ship_library
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     shared_dir(spark)  # the operators cut lineage with checkpoints
+    ship_library(spark)  # and run Python on the executors
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
