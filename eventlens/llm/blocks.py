@@ -7,6 +7,8 @@ one task has for one bucket. Spark still partitions, shuffles and retries the wo
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,18 +22,25 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 def document_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int, int]:
     """Documents as (block, doc_id, text as UTF-8 bytes), the number of blocks and the total bytes.
 
-    The number of blocks follows the total size, so a block stays near BLOCK_BYTES. A null text is
-    empty and a null id sorts last.
+    The number of blocks follows the total size, so a block stays near BLOCK_BYTES. It is a prime, so that
+    ids in regular steps fill all blocks. A null text is empty and a null id sorts last.
     """
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 64 + total // BLOCK_BYTES
+    count = prime_from(64 + total // BLOCK_BYTES)
     return rows.select(block_of(F.col("doc_id"), count).alias("block"), "doc_id", "text"), count, total
 
 
+def prime_from(least: int) -> int:
+    """The smallest prime that is not below `least`."""
+    while any(least % d == 0 for d in range(2, math.isqrt(least) + 1)):
+        least += 1
+    return least
+
+
 def block_of(key: Column, count: int) -> Column:
     """The block of a document: its id modulo the number of blocks."""
     return F.pmod(key, F.lit(count)).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,14 +39,15 @@ SPAN_SCHEMA = "block int, ids binary, checks binary, starts binary, ends binary"
 RESULT_SCHEMA = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes covered by a `length`-byte string that also starts in a smaller id.
 
     Returns one row per input row: doc_id, text (what is left, cut bytes of a split character replaced
     by U+FFFD), n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 of the bytes left.
     Strings are judged on the input. A null text counts as empty and a null id as the largest. Rows
     with the same id never remove bytes from each other. An empty table gives an empty result.
-    `length` must be at least 32.
+    `length` must be at least 32. With `whole_characters` a character goes only if all of its bytes do,
+    so that the text left is free of broken ones.
     """
     if length < 32:
         raise ValueError("length must be at least 32")
@@ -65,7 +66,7 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return _removed_spans(rows, cutter, count)
 
     def cut(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        return _cut(block, found)
+        return _cut(block, found, whole_characters)
 
     hits = repeated_anchors(blocks.select("doc_id", "text").mapInPandas(anchors, ANCHOR_SCHEMA), count)
     by_block = blocks.groupBy("block")
@@ -210,7 +211,7 @@ def _removed_spans(rows: pd.DataFrame, cutter: _Cutter, count: int) -> pd.DataFr
     return pd.DataFrame([(b, *map(pack, columns)) for b, columns in parts], columns=["block", "ids", "checks", "starts", "ends"])
 
 
-def _cut(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+def _cut(block: pd.DataFrame, found: pd.DataFrame, whole_characters: bool) -> pd.DataFrame:
     """Apply the removed spans to the texts of a block."""
     spans: dict[tuple[int, int], list] = {}
     for row in found.itertuples():
@@ -219,15 +220,29 @@ def _cut(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
             spans.setdefault((doc_id, check), []).append((start, end))
     rows = []
     for doc_id, text in zip(block.doc_id, block.text, strict=True):
-        kept, at, removed, runs = [], 0, 0, 0
-        until = -1
-        for start, end in sorted(spans.get((doc_id, zlib.crc32(text)), ())) if spans else ():
-            if start > until:
-                runs += 1
-                kept.append(text[at:start])
-            removed += max(0, end - max(start, until, 0))
-            until = at = max(until, end)
-        kept.append(text[at:])
-        left = b"".join(kept)
-        rows.append((doc_id, left.decode("utf-8", "replace"), len(text), removed, runs, hashlib.sha256(left).hexdigest()))
+        runs = _joined(spans.get((doc_id, zlib.crc32(text)), ())) if spans else []
+        if whole_characters:
+            runs = [run for run in (_inside_characters(text, *run) for run in runs) if run[0] < run[1]]
+        borders = [0, *(at for run in runs for at in run), len(text)]
+        left = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))
+        rows.append((doc_id, left.decode("utf-8", "replace"), len(text), len(text) - len(left), len(runs), hashlib.sha256(left).hexdigest()))
     return pd.DataFrame(rows, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap made one."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            start, end = runs[-1][0], max(end, runs.pop()[1])
+        runs.append((start, end))
+    return runs
+
+
+def _inside_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a span that holds whole UTF-8 characters only."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end

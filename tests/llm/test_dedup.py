@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from eventlens.llm.blocks import document_blocks
 from eventlens.llm.collection_index import smallest_sharing
 from eventlens.llm.components import connected_components
 from eventlens.llm.passage_dedup import dedup_passages
@@ -76,6 +77,23 @@ def test_substrings_equal_brute_force(docs, rows):
     assert any(r[2] for r in want)
 
 
+def test_cuts_in_whole_characters_keep_split_ones(spark):
+    shared = "é" * 10 + "".join(chr(0x3B1 + i % 24) for i in range(40))
+    # è and é start with the same byte, so the cut ends inside a character.
+    rows = [(1, "x" + shared + "è"), (2, "yy" + shared + "é"), (3, None)]
+    left = {r.doc_id: r for r in dedup_substrings(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
+    assert left[1].text == rows[0][1] and left[3].text == ""
+    assert left[2].text == "yyé" and left[2].n_removed == len(shared.encode()) and left[2].n_spans == 1
+    assert "\ufffd" in dedup_substrings(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").first().text
+
+
+def test_ids_in_regular_steps_fill_all_blocks(spark):
+    for step in (64, 65, 4096):
+        ids = spark.range(0, 2000 * step, step).selectExpr("id doc_id", "'text' text")
+        blocks, count, _ = document_blocks(ids, "doc_id", "text")
+        assert blocks.select("block").distinct().count() == count
+
+
 def test_passages_equal_brute_force(docs, rows):
     seen, found = set(), {}
     for doc_id, text in sorted({(r[0], r[2] or "") for r in rows}, key=lambda r: order(r[0])):
