@@ -27,8 +27,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut what earlier documents already hold; documents with nothing left go."""
-    left = suffix_dedup.dedup_substrings(docs).select("doc_id", F.col("text").alias("cut"), "n_removed").where("n_removed > 0").dropDuplicates(["doc_id"])
+    """Cut what earlier documents already hold, in whole characters; documents with nothing left go."""
+    left = suffix_dedup.dedup_substrings(docs, whole_characters=True).select("doc_id", F.col("text").alias("cut"), "n_removed").where("n_removed > 0").dropDuplicates(["doc_id"])
     text = F.coalesce("cut", "text")
     joined = docs.join(left, "doc_id", "left").where((F.length(F.trim("cut")) > 0) | F.col("cut").isNull())
     changed = joined.withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut").cast(docs.schema["n_chars"].dataType)))
