@@ -4,11 +4,11 @@ Windows are half-open ``[end - size, end)`` with ends at whole multiples of
 the slide since the epoch; a row counts in every window containing its time
 and empty windows give no rows.
 
-``sliding_count`` uses panes: it first counts per key and slide-sized bucket,
-then spreads each bucket count to the ``size / slide`` windows that contain
-the bucket and sums.  The fan-out then multiplies distinct (key, bucket)
-pairs instead of raw rows, and the first aggregation spreads a hot key over
-all of its buckets.
+Counts follow changes: rows are first counted per key and slide-sized pane, and a
+window's count differs from the one before only by the pane that enters and the
+pane that leaves.  So panes cross the shuffle, not their ``size / slide`` windows,
+and each task spells out the windows of its own keys.  A key's panes are dealt by
+block of windows, which spreads a hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ _UNITS_US = {
 }
 
 
+#: Length of a block of windows, in window sizes.
+BLOCK_SIZES = 4
+
+
 def duration_micros(value) -> int:
     """Microseconds of ``'5 minutes'``, ``'1 hour'``, a ``timedelta`` or a number of seconds."""
     import datetime
@@ -60,11 +64,30 @@ def _pane_counts(df: DataFrame, keys: list[str], slide_us: int, ts: str, weight:
     )
 
 
-def _spread(panes: DataFrame, keys: list[str], size_us: int, slide_us: int) -> DataFrame:
+def _running_counts(df: DataFrame, keys: list[str], size, slide, ts: str, weight: Column | None, count_name: str) -> DataFrame:
+    """``(keys, _end, count)`` for every window in which the key's count is above 0; ``_end`` counts slides."""
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
-    spread = F.sequence(F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(size_us // slide_us))
-    return panes.select(*keys, F.explode(spread).alias("_end"), "_n")
+    panes = size_us // slide_us
+    length = F.lit(BLOCK_SIZES * panes).cast("bigint")
+    block = lambda end: F.floor(end / length).cast("bigint")
+    enters, leaves = F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(panes + 1)
+    dealt = _pane_counts(df, keys, slide_us, ts, weight).select(
+        *keys, F.explode(F.sequence(block(enters), block(leaves - 1))).alias("_block"), enters.alias("_enters"),
+        leaves.alias("_leaves"), "_n").repartition(*keys, "_block")
+    stop = (F.col("_block") + F.lit(1)) * length
+    change = F.array(F.struct(F.greatest("_enters", F.col("_block") * length).alias("_at"), F.col("_n").alias("_n")),
+                     F.struct(F.col("_leaves").alias("_at"), (-F.col("_n")).alias("_n")))
+    changes = (
+        dealt.select(*keys, "_block", F.explode(change).alias("_c")).select(*keys, "_block", "_c.*")
+        .filter(F.col("_at") < stop).groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
+    )
+    order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    running = changes.select(*keys, "_at", F.sum("_n").over(order).alias(count_name),
+                             F.coalesce(F.lead("_at").over(order), stop).alias("_until"))
+    ends = F.explode(F.sequence(F.col("_at"), F.col("_until") - F.lit(1))).alias("_end")
+    return running.filter(F.col(count_name) > 0).select(*keys, ends, count_name)
 
 
 def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide="5 minutes",
@@ -75,41 +98,26 @@ def sliding_count(df: DataFrame, keys: str | Sequence[str], size="1 hour", slide
     a null time are ignored; a null key is a group of its own, as in SQL.
     """
     keys = _keys(keys)
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    return (
-        _spread(_pane_counts(df, keys, slide_us, ts, weight), keys, size_us, slide_us)
-        .groupBy("_end", *keys)
-        .agg(F.sum("_n").alias(count_name))
-        .filter(F.col(count_name) > 0)
-        .select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), *keys, count_name)
-    )
+    counts = _running_counts(df, keys, size, slide, ts, weight, count_name)
+    return counts.select(_end_time(slide), *keys, count_name)
+
+
+def _end_time(slide) -> Column:
+    return F.timestamp_micros(F.col("_end") * F.lit(duration_micros(slide))).alias("window_end")
 
 
 def sliding_top_n(df: DataFrame, key: str, n: int, size="1 hour", slide="5 minutes", ts: str = "ts",
-                  count_name: str = "view_count", extra_group: Sequence[str] = (),
-                  by_window_end: bool = True) -> DataFrame:
+                  count_name: str = "view_count", extra_group: Sequence[str] = ()) -> DataFrame:
     """Top ``n`` keys per sliding window (and ``extra_group``): count descending, then key ascending.
 
-    With ``by_window_end`` the spread pane counts are shuffled once, by window
-    end, and the final count and the ranking both run inside that
-    partitioning; parallelism is then the number of windows.  Without it the
-    counts are partitioned by (window end, key), which uses every task however
-    few windows there are, and Spark's partial ``WindowGroupLimit`` cuts each
-    task's output to ``n`` rows per window before a second, small shuffle.
+    Each task ranks its own keys first (Spark's partial ``WindowGroupLimit``) and
+    sends at most ``n`` rows per window, so no task holds all keys of a window.
     """
     extra = list(extra_group)
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    spread = _spread(_pane_counts(df, [*extra, key], slide_us, ts, None), [*extra, key], size_us, slide_us)
-    if by_window_end:
-        spread = spread.repartition("_end")
-    counts = spread.groupBy("_end", *extra, key).agg(F.sum("_n").alias(count_name))
+    counts = _running_counts(df, [*extra, key], size, slide, ts, None, count_name)
     order = Window.partitionBy(*extra, "_end").orderBy(F.col(count_name).desc(), F.col(key).asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(order).cast("int"))
-        .filter(F.col("rank") <= n)
-        .select(*extra, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "rank", key,
-                count_name)
-    )
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
+    return ranked.select(*extra, _end_time(slide), "rank", key, count_name)
 
 
 def window_assignments(df: DataFrame, size="1 hour", slide="5 minutes", ts: str = "ts") -> DataFrame:

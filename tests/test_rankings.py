@@ -1,9 +1,13 @@
 """Sliding-window counts, top-N and reports on made-up page views."""
 
+import collections
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.reports import ranking_report
-from eventlens.operators.windows import sliding_count
+from eventlens.operators.windows import sliding_count, sliding_top_n
 from eventlens.plans.behavior import rank_hot_items
 from eventlens.sources.tables import BEHAVIOR_SCHEMA
 from tests.helpers import at, epoch
@@ -48,10 +52,24 @@ def test_window_end_is_exclusive_and_start_inclusive(spark):
     assert counts[300] == 1 and counts[600] == 2 and counts[3600] == 2 and counts[3900] == 1
 
 
-def test_both_partitionings_rank_the_same(spark, sf_small):
-    from eventlens.operators.windows import sliding_top_n
-    from eventlens.plans.behavior import views
-    rows = views(spark, sf_small, ["item_id", "ts"])
-    by_end = sliding_top_n(rows, "item_id", 3, by_window_end=True)
-    by_key = sliding_top_n(rows, "item_id", 3, by_window_end=False)
-    assert sorted(by_end.collect()) == sorted(by_key.collect())
+@pytest.mark.parametrize("size, slide", [(3600, 300), (600, 5), (60, 60)])
+def test_counts_and_ranks_equal_a_plain_count(spark, size, slide):
+    rng = random.Random(size)
+    # One hot item, gaps longer than a window, and times before 1970.
+    pairs = [(rng.choice([1, 1, 1, 2, 3, None]), rng.choice([0, 40_000, -BASE - 5000]) + rng.randrange(size * 2)) for _ in range(400)]
+    df = views(spark, pairs).repartition(3)
+    expected = collections.Counter()
+    for item, offset in pairs:
+        first = (BASE + offset) // slide + 1
+        expected.update((end * slide, item) for end in range(first, first + size // slide))
+    counts = sliding_count(df, "item_id", f"{size} seconds", f"{slide} seconds").collect()
+    assert len(counts) == len(expected)
+    assert {(int(epoch(r.window_end)), r.item_id): r.view_count for r in counts} == expected
+    named = df.filter("item_id is not null")
+    ranked = sliding_top_n(named, "item_id", 2, f"{size} seconds", f"{slide} seconds").collect()
+    windows = collections.defaultdict(list)
+    for (end, item), count in expected.items():
+        if item is not None:
+            windows[end].append((-count, item))
+    want = {(end, rank, item, -count) for end, found in windows.items() for rank, (count, item) in enumerate(sorted(found)[:2], 1)}
+    assert {(int(epoch(r.window_end)), r["rank"], r.item_id, r.view_count) for r in ranked} == want and len(ranked) == len(want)
