@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from eventlens.functions import rules
 from eventlens.functions.reports import alert_text
 from eventlens.functions.time import floor_time, utc_day
+from eventlens.operators.groups import groups_by_shared_value
 from eventlens.operators.lateness import behind_newest
 from eventlens.operators.sequences import adjacent_pairs, bursts
-from eventlens.session import fresh_dir
+from eventlens.session import fresh_dir, shared_dir
 from eventlens.sources.sinks import store_checked
 from eventlens.sources.tables import records
 
@@ -105,6 +106,23 @@ def ip_login_summary_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def login_attack_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose logins failed from shared addresses in the same UTC hour, grouped into attacks.
+
+    One row per hour and account of a group of two accounts or more; ``group_id``
+    is the group's smallest account.
+    """
+    shared_dir(spark)
+    failed = rules.is_value("event_type", rules.FAIL) & F.col("user_id").isNotNull() & F.col("ip").isNotNull()
+    rows = records(spark, data_dir, "login_events", ["user_id", "ip", "ts"], where=failed & F.col("ts").isNotNull())
+    hourly = rows.groupBy(floor_time(F.col("ts"), "hour").alias("hour_start"), "user_id", "ip").agg(F.count(F.lit(1)).alias("failures"))
+    groups = groups_by_shared_value(hourly, ["hour_start"], "user_id", "ip").filter("group_keys > 1")
+    failures = hourly.groupBy("hour_start", "user_id").agg(F.sum("failures").alias("failures"))
+    return groups.join(failures, ["hour_start", "user_id"]).select(
+        "hour_start", "user_id", "group_id", "failures", F.col("group_keys").alias("group_accounts"),
+        F.col("group_shared").alias("group_addresses"))
+
+
 def validate_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct login records to a ``valid`` and a ``rejected`` folder; returns both, marked by status."""
     ok = F.col("user_id").isNotNull() & F.col("ts").isNotNull() & rules.one_of("event_type", rules.LOGIN_TYPES)
