@@ -100,14 +100,14 @@ def start_hot_items_report(lines: DataFrame, sink: str, checkpoint: str, size="1
     """
     rows = behavior_csv.valid_rows(behavior_csv.parse_behavior_lines(lines.select("value")))
     views = rows.filter(rules.is_view("behavior")).select("item_id", "ts")
-    return start_live_report(window_counts(views, "item_id", size, slide, delay), "item_id", n, sink, checkpoint,
+    return start_live_report(window_counts(views, "item_id", size, slide, delay, n=n), "item_id", n, sink, checkpoint,
                              reports.ITEM_LABEL, reports.ITEM_VIEWS_LABEL, **options)
 
 
 def start_hot_urls_report(lines: DataFrame, sink: str, checkpoint: str, size="10 minutes", slide="5 seconds",
                           n: int = 5, delay="5 seconds", **options) -> StreamingQuery:
     """Live report of the most requested URLs from access-log lines, tolerating ``delay`` of disorder."""
-    counts = hot_urls_stream(lines.select("value"), size, slide, delay)
+    counts = hot_urls_stream(lines.select("value"), size, slide, delay, n)
     return start_live_report(counts, "url", n, sink, checkpoint, reports.URL_LABEL, reports.URL_VIEWS_LABEL, **options)
 
 
