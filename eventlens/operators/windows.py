@@ -7,8 +7,9 @@ and empty windows give no rows.
 Counts follow changes: rows are first counted per key and slide-sized pane, and a
 window's count differs from the one before only by the pane that enters and the
 pane that leaves.  So panes cross the shuffle, not their ``size / slide`` windows,
-and each task spells out the windows of its own keys.  A key's panes are dealt by
-block of windows, which spreads a hot key over many tasks.
+and each task spells out the windows of its own keys.  Panes are dealt by block of
+windows and bucket of keys: a hot key is spread over many tasks, and few tasks have
+keys of the same window, so a ranking gathers few rows from them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import shuffle_partitions
+
 _UNITS_US = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
     "hour": 3_600_000_000, "day": 86_400_000_000,
@@ -26,6 +29,10 @@ _UNITS_US = {
 
 #: Length of a block of windows, in window sizes.
 BLOCK_SIZES = 4
+#: Tasks that spell out windows, for each of the session's shuffle partitions.
+TASKS_PER_PARTITION = 4
+#: Parts into which the keys of a block of windows are dealt.
+KEY_BUCKETS = 32
 
 
 def duration_micros(value) -> int:
@@ -70,20 +77,24 @@ def _running_counts(df: DataFrame, keys: list[str], size, slide, ts: str, weight
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
     panes = size_us // slide_us
+    # A fixed number, since Spark would merge small partitions without knowing that each pane becomes many windows.
+    tasks = TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
     length = F.lit(BLOCK_SIZES * panes).cast("bigint")
     block = lambda end: F.floor(end / length).cast("bigint")
     enters, leaves = F.col("_pane") + F.lit(1), F.col("_pane") + F.lit(panes + 1)
     dealt = _pane_counts(df, keys, slide_us, ts, weight).select(
         *keys, F.explode(F.sequence(block(enters), block(leaves - 1))).alias("_block"), enters.alias("_enters"),
-        leaves.alias("_leaves"), "_n").repartition(*keys, "_block")
+        leaves.alias("_leaves"), "_n", F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket"),
+    ).repartition(tasks, "_block", "_bucket")
+    part = [*keys, "_block", "_bucket"]
     stop = (F.col("_block") + F.lit(1)) * length
     change = F.array(F.struct(F.greatest("_enters", F.col("_block") * length).alias("_at"), F.col("_n").alias("_n")),
                      F.struct(F.col("_leaves").alias("_at"), (-F.col("_n")).alias("_n")))
     changes = (
-        dealt.select(*keys, "_block", F.explode(change).alias("_c")).select(*keys, "_block", "_c.*")
-        .filter(F.col("_at") < stop).groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
+        dealt.select(*part, F.explode(change).alias("_c")).select(*part, "_c.*")
+        .filter(F.col("_at") < stop).groupBy(*part, "_at").agg(F.sum("_n").alias("_n"))
     )
-    order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    order = Window.partitionBy(*part).orderBy("_at")
     running = changes.select(*keys, "_at", F.sum("_n").over(order).alias(count_name),
                              F.coalesce(F.lead("_at").over(order), stop).alias("_until"))
     ends = F.explode(F.sequence(F.col("_at"), F.col("_until") - F.lit(1))).alias("_end")

@@ -73,3 +73,10 @@ def test_counts_and_ranks_equal_a_plain_count(spark, size, slide):
             windows[end].append((-count, item))
     want = {(end, rank, item, -count) for end, found in windows.items() for rank, (count, item) in enumerate(sorted(found)[:2], 1)}
     assert {(int(epoch(r.window_end)), r["rank"], r.item_id, r.view_count) for r in ranked} == want and len(ranked) == len(want)
+
+
+def test_windows_are_spelled_out_by_many_tasks(spark):
+    """A pane becomes many windows, so small shuffled panes must not be merged into few tasks."""
+    df = views(spark, [(item, item * 60) for item in range(2000)])
+    tasks = sliding_count(df, "item_id").groupBy(F.spark_partition_id()).count().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
