@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import behind_newest
-from eventlens.sources.tables import read_table, records
+from eventlens.sources.tables import dealt_by_offset, read_table, records
 
 EVENT_TABLES = ("behavior_events", "login_events", "order_events")
 
@@ -16,7 +16,7 @@ EVENT_TABLES = ("behavior_events", "login_events", "order_events")
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets delivered more than once, per source table, with their number of copies."""
     parts = [
-        read_table(spark, data_dir, name).groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+        dealt_by_offset(read_table(spark, data_dir, name).select("seq")).groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2).select(F.lit(name).alias("source"), "seq", "copies")
         for name in EVENT_TABLES
     ]

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.session import shuffle_partitions
+
 BEHAVIOR_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -69,11 +71,18 @@ def distinct_records(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per arrival offset.
 
     Copies share every column, so any filter or projection may run before this
-    step; put them first so that fewer rows reach the shuffle on ``seq``.  The
-    shuffle is keyed on a unique offset, so no hot key can skew it, and the
-    partial aggregate drops copies that land in the same input split.
+    step; put them first so that fewer rows reach the shuffle on ``seq``.
+    """
+    return dealt_by_offset(df, key).dropDuplicates([key])
+
+
+def dealt_by_offset(df: DataFrame, key: str = "seq") -> DataFrame:
+    """The rows with equal offsets in one task each, over all shuffle partitions.
+
+    Offsets are nearly unique, so no hot key can skew this, and grouping before
+    the shuffle would hold an input split in memory and drop next to nothing.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(shuffle_partitions(df.sparkSession), key)
 
 
 def records(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None,

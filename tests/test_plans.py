@@ -74,3 +74,18 @@ def test_line_filters_stay_above_the_parse(spark, sf_small, name):
     generate = [i for i, line in enumerate(tree) if "Generate" in line]
     assert filters and generate
     assert max(filters) < min(generate), "the reason filter was pushed below the parse"
+
+
+@pytest.mark.parametrize("module, name", [("quality", "replayed_records"), ("behavior", "user_sessions"), ("behavior", "item_conversion")])
+def test_offsets_are_grouped_after_their_shuffle(spark, tmp_path, module, name):
+    """Grouping nearly unique offsets before the shuffle would hold a whole input split in memory."""
+    from eventlens.sources.tables import SCHEMAS, table_path
+
+    for table, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(table_path(str(tmp_path), table))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(importlib.import_module(f"eventlens.plans.{module}"), name)(spark, str(tmp_path)).explain()
+    lines = out.getvalue().split("\n")
+    below = [after for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning(seq" in line]
+    assert below and not any("Aggregate" in line for line in below)
