@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
 A fold of Spark's higher-order functions merges the best-ranked neighbours of a word's bytes until none
-is left. It runs once for each common distinct word of the collection, with the vocabulary as a literal
-in the plan. Tasks then split whole texts and look words up; they merge the remaining rare words with
+is left. It runs once for each common distinct word of the collection, with the vocabulary as the value
+of a subquery. Tasks then split whole texts and look words up; they merge the remaining rare words with
 the same rule. Decoding joins the tokens' bytes, again with higher-order functions.
 """
 
@@ -66,8 +66,11 @@ def _common_words(rows: DataFrame, ranks: dict[bytes, int], limit: int, sample_d
     sample = rows.sample(min(1.0, sample_docs / max(1, rows.count())), 1)
     counts = sample.select(F.explode(words).alias("word")).where(F.length("word") < 64).groupBy("word").count()
     common = counts.orderBy(F.desc("count"), "word").limit(limit).repartition(16)
-    rank_map = _slotted({token.hex().upper(): rank for token, rank in ranks.items()})
-    return {row.word: row.ids for row in common.select("word", _let(rank_map, lambda r: _merged(F.col("word"), r)).alias("ids")).collect()}
+    # Not a literal: the driver keeps a text of every version of a plan, each with all literals.
+    slots = rows.sparkSession.createDataFrame([(_slotted({token.hex().upper(): rank for token, rank in ranks.items()}),)], "slots string")
+    rank_map = slots.select(F.from_json("slots", "array<map<string,int>>")).scalar()
+    merged = _let(F.col("ranks"), lambda r: _merged(F.col("word"), r))
+    return {row.word: row.ids for row in common.select("word", rank_map.alias("ranks")).select("word", merged.alias("ids")).collect()}
 
 
 class _Encoder:
@@ -137,12 +140,12 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return found
 
 
-def _slotted(values: dict[str, int]) -> Column:
-    """A literal array of small maps; a key's checksum tells its map, since Spark searches a map from its start."""
+def _slotted(values: dict[str, int]) -> str:
+    """An array of small maps as JSON; a key's checksum tells its map, since Spark searches a map from its start."""
     slots: list[dict] = [{} for _ in range(SLOTS)]
     for key, value in values.items():
         slots[zlib.crc32(key.encode()) % SLOTS][key] = value
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    return json.dumps(slots)
 
 
 def _look_up(slots: Column, key: Column) -> Column:

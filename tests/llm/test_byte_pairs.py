@@ -27,3 +27,12 @@ def test_ids_equal_tiktoken_and_decode_back(spark, ranks):
         assert row.ids == model.encode_ordinary(TEXTS[row.doc_id] or "")
         assert bytes(row.back) == (TEXTS[row.doc_id] or "").encode()
     assert encode_texts(docs.limit(0), ranks).count() == 0
+
+
+def test_plan_texts_do_not_grow_with_the_vocabulary(spark):
+    tokens = [bytes([i]) for i in range(256)] + [b"%05d" % i for i in range(20_000)]  # made up for the test
+    docs = spark.createDataFrame([(1, "some plain words")], "doc_id long, text string")
+    encode_texts(docs, {token: rank for rank, token in enumerate(tokens)})
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList(0, 1 << 20)
+    assert max(len(runs.apply(i).physicalPlanDescription()) for i in range(max(0, runs.size() - 3), runs.size())) < 100_000
