@@ -14,7 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,8 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 SLOTS = 1 << 16
 MEMO_WORDS = 100_000
 ROWS_AT_ONCE = 200
+SHORT_WORD = 64  # bytes
+NO_RANK = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -117,6 +119,8 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     size = len(word)
+    if size <= SHORT_WORD:
+        return _merge_short(word, ranks)
     end = list(range(1, size + 1))  # of the token that starts here
     before = list(range(-1, size - 1))
     queue = [(r, i, i + 2) for i in range(size - 1) if (r := ranks.get(word[i : i + 2])) is not None]
@@ -140,6 +144,21 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return found
 
 
+def _merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for a short word, where searching all pairs takes less time than a queue."""
+    rank, none = ranks.get, NO_RANK
+    starts = list(range(len(word) + 1))
+    pairs = [rank(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) != none:
+        i = pairs.index(best)
+        del starts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(word[starts[i] : starts[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank(word[starts[i - 1] : starts[i + 1]], none)
+    return [ranks[word[start:stop]] for start, stop in pairwise(starts)]
+
+
 def _slotted(values: dict[str, int]) -> str:
     """An array of small maps as JSON; a key's checksum tells its map, since Spark searches a map from its start."""
     slots: list[dict] = [{} for _ in range(SLOTS)]
